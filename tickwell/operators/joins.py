@@ -1,0 +1,24 @@
+"""Join helpers: broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound under which a dimension-like side is broadcast. One row of
+# the sides broadcast here is a key and a few numbers or short strings, so the
+# bound keeps a broadcast well under a hundred megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops at ``max_rows + 1``). Beyond the
+    bound the side is returned unmarked, and the planner falls back to a
+    shuffled sort-merge join, with adaptive execution splitting skewed keys.
+    Use it only for sides that are cheap to evaluate (dimension tables, small
+    aggregates of small tables).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
