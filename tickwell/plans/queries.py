@@ -7,14 +7,26 @@ Jobs that publish a model write it under a fresh folder of the shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwell.operators import staging
+from tickwell.functions import columns as cols
+from tickwell.operators import quality, reports, reshape, staging
+from tickwell.plans import ingest
+from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
 from tickwell.session import new_run_dir
-from tickwell.sources.raw import read_table
+from tickwell.sources import feeds, upsert
+from tickwell.sources.raw import raw_source_report, read_table, table_path
+from tickwell.sources.schemas import DECLARED_COLUMNS, TABLE_SCHEMAS
 from tickwell.sources.sinks import publish_view, replace_table
 
+# The fixed run time of the jobs that stamp or judge by the current time, so
+# that reruns are reproducible.
+RUN_TIME = dt.datetime(2025, 1, 1, 0, 0, 0)
+
 
 def _models(spark: SparkSession, tables_dir: str) -> Models:
     return Models(RawTables.load(spark, tables_dir))
@@ -69,3 +81,302 @@ def run_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feature table (price_features) in full."""
     return _write_model(spark, tables_dir, "price_features")
+
+
+# Reports over the raw and staged tables
+
+
+def run_read_raw_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts and missing declared columns of the three raw tables, as found."""
+    found = {name: spark.read.parquet(table_path(tables_dir, name)) for name in DECLARED_COLUMNS}
+    return raw_source_report(spark, found)
+
+
+def run_latest_macro_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw macro series' rows on its ten newest dates, NULL values dropped after the cut."""
+    raw = read_table(spark, tables_dir, "economic_indicators")
+    latest = reshape.latest_per_group(raw, ["series_id"], "date", 10)
+    return latest.filter(F.col("value").isNotNull()).select("series_id", "date", "value")
+
+
+def run_ticker_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker: span of staged bars, distinct bar dates and weekdays without a bar."""
+    return reports.ticker_coverage(_models(spark, tables_dir).stg_prices)
+
+
+def run_vix_missing_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged bar dates without a staged VIX value on that exact date."""
+    m = _models(spark, tables_dir)
+    return reports.dates_missing_indicator(m.stg_prices, m.stg_macro, "vix")
+
+
+# Column functions
+
+
+def run_surrogate_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw bar with an MD5 surrogate key of its ticker and date (legacy NULL handling)."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return raw.select("ticker", "date", cols.surrogate_key(["ticker", "date"], nulls_as_empty=True).alias("surrogate_key"))
+
+
+def run_safe_add(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw bar with the sum of its four prices, NULL counted as 0."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return raw.select("ticker", "date", cols.safe_add(["open", "high", "low", "close"]).alias("price_sum"))
+
+
+def run_safe_subtract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw bar with its daily range high - low, NULL counted as 0."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return raw.select("ticker", "date", cols.safe_subtract(["high", "low"]).alias("day_range"))
+
+
+def run_safe_divide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw bar with volume per unit of close, NULL for a zero or NULL close."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return raw.select("ticker", "date", cols.safe_divide("volume", "close").alias("volume_per_close"))
+
+
+def run_width_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw close in one of ten equal-width buckets between 0 and 500."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return raw.select("ticker", "date", "close", cols.width_bucket("close", 0.0, 500.0, 10).alias("bucket"))
+
+
+def run_url_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host (port included) of every page URL."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
+    return pages.select("page_id", cols.url_host("url").alias("host"))
+
+
+def run_url_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path (no leading slash) of every page URL."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url")
+    return pages.select("page_id", cols.url_path("url").alias("path"))
+
+
+def run_url_parameter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 'symbol' parameter of every company request URL."""
+    payloads = read_table(spark, tables_dir, "company_payloads")
+    return payloads.select("payload_id", cols.url_parameter("request_url", "symbol").alias("symbol"))
+
+
+# Reshaping
+
+
+def run_select_except(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed without its batch id and arrival time, columns prefixed 'feed_'."""
+    feed = read_table(spark, tables_dir, "price_feed")
+    return reshape.select_except(feed, ["BATCH_ID", "fetched_at"], prefix="feed_")
+
+
+def run_blank_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw company table with empty strings turned into NULL."""
+    return reshape.blank_to_null(read_table(spark, tables_dir, "company_info"))
+
+
+def run_pivot_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, how many raw macro rows each named indicator has."""
+    raw = read_table(spark, tables_dir, "economic_indicators")
+    out = reshape.pivot_values(raw, "date", "indicator", ["vix", "treasury_10y", "fed_rate"])
+    return out.select("date", *[F.col(c).cast("bigint").alias(c) for c in ("vix", "treasury_10y", "fed_rate")])
+
+
+def run_column_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct raw sectors with their frequencies, most frequent first."""
+    return reshape.column_values(read_table(spark, tables_dir, "company_info"), "sector")
+
+
+def run_union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed and the raw price table stacked over their combined columns."""
+    feed = read_table(spark, tables_dir, "price_feed")
+    prices = read_table(spark, tables_dir, "stock_prices")
+    return reshape.union_tables([("price_feed", feed), ("stock_prices", prices)])
+
+
+def run_union_by_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registered table named like '%payloads', stacked and tagged with its name."""
+    for name in TABLE_SCHEMAS:
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return reshape.union_by_pattern(spark, "%payloads")
+
+
+def run_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bars as one row per bar and price field, values as text."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return reshape.unpivot(raw, "string", exclude=["ticker", "date"])
+
+
+def run_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest landed row for every ticker and bar timestamp of the price feed."""
+    feed = read_table(spark, tables_dir, "price_feed")
+    order = [F.col("fetched_at").desc(), F.col("batch_id").desc(), F.col("Close").desc_nulls_last(), F.col("Volume").desc_nulls_last()]
+    return reshape.deduplicate(feed, ["ticker", "Date"], order)
+
+
+# Data checks
+
+
+def run_check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged macro indicator names outside vix, treasury_10y and fed_rate, with counts."""
+    staged = _models(spark, tables_dir).stg_macro
+    return quality.check_accepted_values(staged, "indicator", ["vix", "treasury_10y", "fed_rate"])
+
+
+def run_check_not_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placeholder values ('None', '-', '') found in raw P/E text."""
+    raw = read_table(spark, tables_dir, "company_info")
+    return quality.check_not_accepted_values(raw, "pe_ratio", ["None", "-", ""])
+
+
+def run_check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw bars whose high is below their low."""
+    return quality.check_expression(read_table(spark, tables_dir, "stock_prices"), "high >= low")
+
+
+def run_check_not_empty_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw company rows whose description is empty or only spaces."""
+    raw = read_table(spark, tables_dir, "company_info")
+    return quality.check_not_empty_string(raw, "description").select("ticker", "description")
+
+
+def run_check_not_null_proportion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Industries where under 95% of raw company rows carry a sector."""
+    raw = read_table(spark, tables_dir, "company_info")
+    return quality.check_not_null_proportion(raw, "sector", 0.95, 1.0, by=["industry"])
+
+
+def run_check_at_least_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fed tickers without a single reported volume."""
+    feed = read_table(spark, tables_dir, "price_feed")
+    return quality.check_at_least_one(feed, "Volume", by=["ticker"])
+
+
+def run_check_not_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tickers whose close never changes."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    return quality.check_not_constant(raw, "close", by=["ticker"])
+
+
+def run_check_unique_combination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged (ticker, date) pairs held by more than one bar."""
+    return quality.check_unique_combination(_models(spark, tables_dir).stg_prices, ["ticker", "date"])
+
+
+def run_check_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw macro series not loaded within 30 days of 2025-01-01."""
+    raw = read_table(spark, tables_dir, "economic_indicators")
+    return quality.check_recency(raw, "ingested_at", "day", 30, RUN_TIME, by=["series_id"])
+
+
+def run_check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature requests whose ticker has no staged bars."""
+    requests = read_table(spark, tables_dir, "feature_requests")
+    staged = _models(spark, tables_dir).stg_prices
+    return quality.check_relationships(requests, "ticker", staged, "ticker").select("request_id", "ticker")
+
+
+def run_check_exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch batches whose day range is empty or overlaps the ticker's next batch."""
+    feed = read_table(spark, tables_dir, "price_feed")
+    ranges = feed.groupBy("ticker", "batch_id").agg(
+        F.min("Date").alias("lower_bound"), F.max("Date").alias("upper_bound")
+    )
+    out = quality.check_exclusive_ranges(
+        ranges, "lower_bound", "upper_bound", ["ticker"], gaps="allowed", tie_breakers=["batch_id"]
+    )
+    return out.select("ticker", "batch_id", "lower_bound", "upper_bound", "next_lower_bound", "lower_ok", "upper_ok")
+
+
+def run_check_sequential_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy-rate rows that do not follow the previous row by exactly one month."""
+    staged = _models(spark, tables_dir).stg_macro.filter(F.col("series_id") == "FEDFUNDS")
+    out = quality.check_sequential_values(staged, "date", 1, "month", by=["series_id"])
+    return out.select("series_id", "date", "previous_date")
+
+
+def run_check_equal_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose fact table and staged prices have different row counts."""
+    m = _models(spark, tables_dir)
+    out = quality.check_equal_rowcount(m.fct_daily_prices, m.stg_prices, ["ticker"])
+    return out.select("ticker", "count_a", "count_b", "difference")
+
+
+def run_check_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers whose returns table is not strictly smaller than their fact table."""
+    m = _models(spark, tables_dir)
+    out = quality.check_fewer_rows(m.fct_returns, m.fct_daily_prices, ["ticker"])
+    return out.select("ticker", "count_a", "count_b", "excess")
+
+
+def run_check_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged closes before and after merging the landed feed: the set difference both ways."""
+    raw = read_table(spark, tables_dir, "stock_prices")
+    merged = upsert.upsert_prices(raw, feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed")))
+    before = staging.stage_prices(raw)
+    after = staging.stage_prices(merged)
+    return quality.check_equality(before, after, ["ticker", "date", "close"])
+
+
+def run_check_cardinality_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw and staged company tickers whose (value, count) pairs differ."""
+    raw = read_table(spark, tables_dir, "company_info")
+    return quality.check_cardinality_equality(raw, "ticker", staging.stage_companies(raw), "ticker")
+
+
+def run_check_columns_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed bars whose close is not a whole number of cents."""
+    feed = read_table(spark, tables_dir, "price_feed").withColumn("_expected", F.round("Close", 2))
+    out = quality.check_columns_equal(feed, "Close", "_expected")
+    return out.select("batch_id", "ticker", "Date", "Close")
+
+
+def run_check_price_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose close is more than ten times the previous bar's close."""
+    return quality.check_price_jumps(_models(spark, tables_dir).bars)
+
+
+def run_data_tests_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seventeen standing data tests over the current models."""
+    return standing_tests(_models(spark, tables_dir))
+
+
+# Landed feeds and ingestion
+
+
+def run_normalize_price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed vendor bars as typed price rows with batch id and arrival time."""
+    return feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed"))
+
+
+def run_parse_company_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed company response classified, with its six fields when usable."""
+    return feeds.parse_company_payloads(read_table(spark, tables_dir, "company_payloads"))
+
+
+def run_parse_macro_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reported observation of the landed macro responses as a typed row."""
+    return feeds.parse_macro_payloads(read_table(spark, tables_dir, "macro_payloads"))
+
+
+def run_ingest_price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw price table after merging the whole landed feed, written to a new location."""
+    out = new_run_dir(spark, "ingest_prices")
+    feed = read_table(spark, tables_dir, "price_feed")
+    return ingest.ingest_price_feed(feed, read_table(spark, tables_dir, "stock_prices"), f"{out}/stock_prices")
+
+
+def run_ingest_company_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw company table after merging the usable landed responses; the rest quarantined."""
+    out = new_run_dir(spark, "ingest_companies")
+    payloads = read_table(spark, tables_dir, "company_payloads")
+    target = read_table(spark, tables_dir, "company_info")
+    return ingest.ingest_company_payloads(payloads, target, f"{out}/company_info", f"{out}/quarantine")
+
+
+def run_ingest_macro_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw macro table after merging the landed observations (values only for known keys)."""
+    out = new_run_dir(spark, "ingest_macro")
+    payloads = read_table(spark, tables_dir, "macro_payloads")
+    target = ingest.load_or_create_macro(spark, table_path(tables_dir, "economic_indicators"))
+    return ingest.ingest_macro_payloads(payloads, target, f"{out}/economic_indicators", RUN_TIME)
