@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwell.operators import indicators as ind
@@ -41,17 +41,14 @@ def daily_vix(staged_macro: DataFrame) -> DataFrame:
 def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
     """sector_return_1w: mean non-null 5-bar return of the date's bars of equal sector.
 
-    Computed as a (sector, date) aggregate joined back, not as a window over
-    (sector, date): the aggregate combines map-side, so a sector (or the pooled
-    NULL sector) holding a large share of the bars never lands in one task. The
-    aggregate has one row per sector and date; adaptive execution broadcasts it
-    when its measured size is small and otherwise sort-merge joins it with skew
-    splitting. NULL sectors pool through a null-safe key.
+    A window over (sector, date) on the rows the ticker windows produced: one
+    more shuffle of those rows and no recomputation of the upstream plan (an
+    aggregate joined back would re-run the scan, deduplication and ticker
+    windows in a second branch). A (sector, date) group holds at most one bar
+    per ticker trading that day, NULL sectors pooled into one group.
     """
-    by_sector = features.groupBy("sector", "date").agg(F.avg(horizon_col).alias("sector_return_1w"))
-    by_sector = by_sector.withColumnsRenamed({"sector": "_s_sector", "date": "_s_date"})
-    cond = F.col("sector").eqNullSafe(F.col("_s_sector")) & (F.col("date") == F.col("_s_date"))
-    return features.join(by_sector, cond, "left").drop("_s_sector", "_s_date")
+    w = Window.partitionBy("sector", "date")
+    return features.withColumn("sector_return_1w", F.avg(horizon_col).over(w))
 
 
 def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: DataFrame) -> DataFrame:

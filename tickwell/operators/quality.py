@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwell.functions.times import ntz
+
 
 def _expr(e: str | Column) -> Column:
     return F.expr(e) if isinstance(e, str) else e
@@ -112,7 +114,7 @@ def check_recency(
     ``now`` is an explicit argument so that reruns are reproducible; with
     ``ignore_time`` both sides are compared as dates. An empty table passes.
     """
-    threshold = F.timestamp_add(datepart, F.lit(-interval), F.lit(now).cast("timestamp_ntz"))
+    threshold = F.timestamp_add(datepart, F.lit(-interval), ntz(now))
     newest = F.max(field)
     if ignore_time:
         threshold, newest = F.to_date(threshold), F.to_date(newest)

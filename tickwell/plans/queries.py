@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import quality, reports, reshape, staging
-from tickwell.plans import ingest
+from tickwell.operators import quality, reports, reshape, retrieval, staging
+from tickwell.plans import ingest, snapshots
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
 from tickwell.session import new_run_dir
@@ -380,3 +380,45 @@ def run_ingest_macro_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
     payloads = read_table(spark, tables_dir, "macro_payloads")
     target = ingest.load_or_create_macro(spark, table_path(tables_dir, "economic_indicators"))
     return ingest.ingest_macro_payloads(payloads, target, f"{out}/economic_indicators", RUN_TIME)
+
+
+# Feature retrieval
+
+
+def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_model(spark, tables_dir, "price_features")
+
+
+def run_historical_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point-in-time training set: each request with its ticker's feature row at most a day old."""
+    requests = read_table(spark, tables_dir, "feature_requests")
+    view = retrieval.PRICE_FEATURES_VIEW
+    return retrieval.historical_features(requests, view, _feature_table(spark, tables_dir), "request_id")
+
+
+def run_training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, RSI range and NULL feature cells of the point-in-time training set."""
+    training = run_historical_features(spark, tables_dir)
+    view = retrieval.PRICE_FEATURES_VIEW
+    names = [f"{view.name}__{f}" for f in view.features]
+    return retrieval.training_set_summary(training, names, f"{view.name}__rsi_14")
+
+
+def run_lookup_latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current moving average, RSI, volatility and VIX for every requested ticker."""
+    view = retrieval.PRICE_FEATURES_VIEW
+    snapshot = retrieval.latest_rows(_feature_table(spark, tables_dir), view)
+    keys = read_table(spark, tables_dir, "feature_requests")
+    return retrieval.lookup_latest(keys, view, snapshot, ["ma_5", "rsi_14", "volatility_20d", "vix_close"])
+
+
+# Weekday 21:00 runs of the snapshot materialization through 2024.
+SNAPSHOT_RUNS = snapshots.weekday_run_ends(dt.date(2024, 1, 2), dt.date(2024, 12, 31))
+
+
+def run_materialize_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest-value snapshot after every weekday run of 2024, folded run by run."""
+    view = retrieval.PRICE_FEATURES_VIEW
+    store = new_run_dir(spark, "snapshot")
+    final = snapshots.materialize_schedule(spark, _feature_table(spark, tables_dir), view, store, SNAPSHOT_RUNS)
+    return final.select(view.entity, view.date_col, *view.features)

@@ -402,3 +402,44 @@ UNION ALL
 SELECT w.series_id, w.indicator, w.date, w.value, TIMESTAMP '2025-01-01 00:00:00' FROM win w
 WHERE NOT EXISTS (SELECT 1 FROM economic_indicators t WHERE t.series_id = w.series_id AND t.date = w.date)
 """
+
+_SERVED = [
+    "ma_5", "ma_20", "ma_50", "rsi_14", "volatility_20d", "volume_ratio", "bb_upper", "bb_lower",
+    "macd", "macd_signal", "price_vs_52w_high", "sector_return_1w", "vix_close", "return_1d",
+]
+
+HISTORICAL_FEATURES = f"""
+WITH f AS ({PRICE_FEATURES}),
+m AS (
+  SELECT r.request_id, r.ticker, r.event_timestamp, f.date AS hit, {", ".join(f"f.{c}" for c in _SERVED)}
+  FROM feature_requests r ASOF LEFT JOIN f
+    ON r.ticker = f.ticker AND r.event_timestamp >= CAST(f.date AS TIMESTAMP)
+)
+SELECT request_id, ticker, event_timestamp,
+       {", ".join(f"CASE WHEN CAST(hit AS TIMESTAMP) >= event_timestamp - INTERVAL 1 DAY THEN {c} END AS price_features__{c}" for c in _SERVED)}
+FROM m
+"""
+
+TRAINING_SET_SUMMARY = f"""
+SELECT count(*) AS rows, min(price_features__rsi_14) AS rsi_min, max(price_features__rsi_14) AS rsi_max,
+       CAST(coalesce(sum({" + ".join(f"CAST(price_features__{c} IS NULL AS BIGINT)" for c in _SERVED)}), 0) AS BIGINT)
+         AS null_cells
+FROM ({HISTORICAL_FEATURES})
+"""
+
+LOOKUP_LATEST_FEATURES = f"""
+WITH f AS ({PRICE_FEATURES}),
+s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM f) WHERE rn = 1),
+k AS (SELECT DISTINCT ticker FROM feature_requests WHERE ticker IS NOT NULL)
+SELECT k.ticker, s.ma_5 AS price_features__ma_5, s.rsi_14 AS price_features__rsi_14,
+       s.volatility_20d AS price_features__volatility_20d, s.vix_close AS price_features__vix_close
+FROM k LEFT JOIN s ON k.ticker = s.ticker
+"""
+
+MATERIALIZED_SNAPSHOT = f"""
+WITH f AS ({PRICE_FEATURES})
+SELECT ticker, date, {", ".join(_SERVED)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC) AS rn FROM f
+  WHERE date BETWEEN DATE '2024-01-02' AND DATE '2024-12-31'
+) WHERE rn = 1
+"""
