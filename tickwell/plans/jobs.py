@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.operators import quality
 from tickwell.plans.models import Models
+from tickwell.sources.sinks import publish_view, replace_table
 
 # not_null tests of the standing suite: (model, column), in suite order.
 NOT_NULL_TESTS = [
@@ -45,3 +48,32 @@ def standing_tests(models: Models) -> DataFrame:
     ]
     checks.append(quality.Check("assert_close_price_reasonable", quality.check_price_jumps(models.bars)))
     return quality.quality_report(checks, fused)
+
+
+def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFrame:
+    """Rebuild every model in dependency order: staging as views, the rest as full tables.
+
+    Tables are written under ``location/<model>`` in full and read back, and
+    later models read the published tables. Returns one row per model: model,
+    kind and rows. A model whose build fails gets NULL rows, and so does every
+    model downstream of it; those are not written.
+    """
+    report = []
+    failed: set[str] = set()
+    for name, kind, upstream in Models.GRAPH:
+        rows = None
+        if not failed.intersection(upstream):
+            try:
+                if kind == "view":
+                    published = publish_view(models.model(name), name)
+                else:
+                    published = replace_table(models.model(name), f"{location}/{name}")
+                    models.use_published(name, published)
+                rows = published.count()
+            except Exception:
+                logging.getLogger(__name__).exception("model %s failed to build", name)
+                rows = None
+        if rows is None:
+            failed.add(name)
+        report.append((name, kind, rows))
+    return spark.createDataFrame(report, "model string, kind string, rows bigint")

@@ -50,8 +50,8 @@ class Models:
         ("stg_macro", "view", []),
         ("dim_companies", "table", ["stg_companies"]),
         ("fct_daily_prices", "table", ["stg_prices", "stg_companies"]),
-        ("fct_returns", "table", ["stg_prices"]),
-        ("price_features", "table", ["stg_prices", "stg_companies", "stg_macro"]),
+        ("fct_returns", "table", ["fct_daily_prices"]),
+        ("price_features", "table", ["fct_daily_prices", "fct_returns", "stg_macro"]),
     ]
 
     def __init__(self, raw: RawTables):
@@ -92,3 +92,13 @@ class Models:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def use_published(self, name: str, table: DataFrame) -> None:
+        """Let later models read a published model instead of recomputing it.
+
+        A published fact table also becomes the source of the unique bars: every
+        staged bar appears in it at least once, so its distinct bars are the same.
+        """
+        self.__dict__[name] = table
+        if name == "fct_daily_prices":
+            self.__dict__["bars"] = marts.unique_bars(table.select(*staging.PRICE_COLUMNS))

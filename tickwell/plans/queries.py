@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
 from tickwell.operators import quality, reports, reshape, retrieval, staging
-from tickwell.plans import ingest, snapshots
+from tickwell.plans import ingest, jobs, snapshots
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
 from tickwell.session import new_run_dir
@@ -422,3 +422,47 @@ def run_materialize_incremental(spark: SparkSession, tables_dir: str) -> DataFra
     store = new_run_dir(spark, "snapshot")
     final = snapshots.materialize_schedule(spark, _feature_table(spark, tables_dir), view, store, SNAPSHOT_RUNS)
     return final.select(view.entity, view.date_col, *view.features)
+
+
+# End-to-end runs
+
+
+def run_publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish every model over the raw tables; report each model's row count."""
+    return jobs.publish_layers(spark, _models(spark, tables_dir), new_run_dir(spark, "models"))
+
+
+def run_backfill_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the whole landed feed into the raw price table, then rebuild the feature table."""
+    out = new_run_dir(spark, "backfill")
+    feed = read_table(spark, tables_dir, "price_feed")
+    merged = ingest.ingest_price_feed(feed, read_table(spark, tables_dir, "stock_prices"), f"{out}/stock_prices")
+    raw = RawTables.load(spark, tables_dir)
+    models = Models(RawTables(merged, raw.company_info, raw.economic_indicators))
+    return replace_table(models.price_features, f"{out}/price_features")
+
+
+def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly run: ingest the three feeds, publish all models, run the data tests, refresh the snapshot."""
+    out = new_run_dir(spark, "daily_refresh")
+    prices = ingest.ingest_price_feed(
+        read_table(spark, tables_dir, "price_feed"), read_table(spark, tables_dir, "stock_prices"), f"{out}/raw/stock_prices"
+    )
+    companies = ingest.ingest_company_payloads(
+        read_table(spark, tables_dir, "company_payloads"),
+        read_table(spark, tables_dir, "company_info"),
+        f"{out}/raw/company_info",
+        f"{out}/quarantine/company_payloads",
+    )
+    macro = ingest.ingest_macro_payloads(
+        read_table(spark, tables_dir, "macro_payloads"),
+        ingest.load_or_create_macro(spark, table_path(tables_dir, "economic_indicators")),
+        f"{out}/raw/economic_indicators",
+        RUN_TIME,
+    )
+    models = Models(RawTables(prices, companies, macro))
+    jobs.publish_layers(spark, models, f"{out}/models")
+    report = replace_table(jobs.standing_tests(models), f"{out}/data_tests")
+    view = retrieval.PRICE_FEATURES_VIEW
+    snapshots.materialize_schedule(spark, models.price_features, view, f"{out}/snapshot", SNAPSHOT_RUNS)
+    return report

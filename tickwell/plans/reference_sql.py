@@ -443,3 +443,26 @@ SELECT ticker, date, {", ".join(_SERVED)} FROM (
   WHERE date BETWEEN DATE '2024-01-02' AND DATE '2024-12-31'
 ) WHERE rn = 1
 """
+
+PUBLISHED_LAYERS = f"""
+SELECT 'stg_prices' AS model, 'view' AS kind, (SELECT count(*) FROM ({STAGED_PRICES})) AS rows
+UNION ALL SELECT 'stg_companies', 'view', (SELECT count(*) FROM ({STAGED_COMPANIES}))
+UNION ALL SELECT 'stg_macro', 'view', (SELECT count(*) FROM ({STAGED_MACRO}))
+UNION ALL SELECT 'dim_companies', 'table', (SELECT count(*) FROM ({STAGED_COMPANIES}))
+UNION ALL SELECT 'fct_daily_prices', 'table', (SELECT count(*) FROM ({DAILY_PRICES}))
+UNION ALL SELECT 'fct_returns', 'table', (SELECT count(*) FROM ({LOG_RETURNS}))
+UNION ALL SELECT 'price_features', 'table', (SELECT count(*) FROM ({PRICE_FEATURES}))
+"""
+
+BACKFILLED_FEATURES = features.PRICE_FEATURES_SQL.format(
+    bars=marts.UNIQUE_BARS_SQL.format(staged=STAGED_PRICES.replace("FROM stock_prices", f"FROM ({INGESTED_PRICES})")),
+    staged_companies=STAGED_COMPANIES,
+    staged_macro=STAGED_MACRO,
+)
+
+# The standing data tests over the raw tables after merging the three landed feeds.
+DAILY_REFRESH = (
+    f"WITH stock_prices AS ({INGESTED_PRICES}), company_info AS ({INGESTED_COMPANIES}), "
+    f"economic_indicators AS ({INGESTED_MACRO}), "
+    + DATA_TESTS_REPORT.strip().removeprefix("WITH ")
+)
