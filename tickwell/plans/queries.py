@@ -210,7 +210,13 @@ def run_unpivot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_deduplicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest landed row for every ticker and bar timestamp of the price feed."""
     feed = read_table(spark, tables_dir, "price_feed")
-    order = [F.col("fetched_at").desc(), F.col("batch_id").desc(), F.col("Close").desc_nulls_last(), F.col("Volume").desc_nulls_last()]
+    # Newest fetch first; rows equal on all four ordering columns are told apart by
+    # their prices, so that the kept row does not depend on the plan.
+    order = [
+        F.col("fetched_at").desc(),
+        F.col("batch_id").desc(),
+        *[F.col(c).desc_nulls_last() for c in ("Close", "Volume", "Open", "High", "Low")],
+    ]
     return reshape.deduplicate(feed, ["ticker", "Date"], order)
 
 

@@ -157,7 +157,8 @@ DEDUPLICATE = """
 SELECT batch_id, ticker, "Date", "Open", "High", "Low", "Close", "Volume", fetched_at FROM (
   SELECT *, row_number() OVER (PARTITION BY ticker, "Date"
                                ORDER BY fetched_at DESC, batch_id DESC, "Close" DESC NULLS LAST,
-                                        "Volume" DESC NULLS LAST) AS rn
+                                        "Volume" DESC NULLS LAST, "Open" DESC NULLS LAST,
+                                        "High" DESC NULLS LAST, "Low" DESC NULLS LAST) AS rn
   FROM price_feed
 ) WHERE rn = 1
 """
