@@ -264,3 +264,26 @@ def test_sequential_months(spark):
     )
     bad = quality.check_sequential_values(df, "d", 1, "month", by=["s"]).collect()
     assert sorted((r.d, r.previous_d) for r in bad) == [(D(2024, 2, 1), D(2024, 2, 1)), (D(2024, 4, 1), D(2024, 2, 1))]
+
+
+@pytest.mark.parametrize("length", [1, 2, 3, 7, 40])
+def test_blocked_rolling_max_equals_direct_frame(spark, length):
+    from pyspark.sql import Window
+
+    from tickwell.operators import indicators
+
+    rows = []
+    for t, n in (("A", 25), ("B", 1), ("C", 13)):
+        for i in range(n):
+            value = float("nan") if (t, i) == ("C", 5) else float((i * 7919 + len(t) * 31) % 23)
+            rows.append((t, D(2024, 1, 1) + dt.timedelta(days=i), value))
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    frame = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(length - 1), 0)
+    direct = df.withColumn("m", F.max("close").over(frame)).collect()
+    blocked = indicators.with_rolling_max(df, length, "close", "m").collect()
+    def key(r):
+        return (r.ticker, r.date)
+
+    assert len(direct) == len(blocked)
+    for a, b in zip(sorted(direct, key=key), sorted(blocked, key=key)):
+        assert (a.m == b.m) or (math.isnan(a.m) and math.isnan(b.m))

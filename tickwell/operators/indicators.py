@@ -12,7 +12,7 @@ of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwell.operators.marts import ticker_window
@@ -40,12 +40,41 @@ def with_rolling_volatility(bars: DataFrame, length: int = 20, col: str = "close
 
 def with_volume_ratio(bars: DataFrame, length: int = 20) -> DataFrame:
     """volume_ratio: volume over its n-bar mean, today included; NULL when the mean is 0."""
-    return bars.withColumn("volume_ratio", _ratio(F.col("volume"), F.avg("volume").over(trailing(length))))
+    # The mean is a column first, so that the window is evaluated once, not once per use.
+    out = bars.withColumn("_mean_volume", F.avg("volume").over(trailing(length)))
+    return out.withColumn("volume_ratio", _ratio(F.col("volume"), F.col("_mean_volume"))).drop("_mean_volume")
+
+
+def with_rolling_max(bars: DataFrame, length: int, col: str, out: str) -> DataFrame:
+    """``out``: maximum of ``col`` over the bar and up to length-1 earlier bars.
+
+    Spark evaluates a bounded frame by re-scanning it for every row, which costs
+    ``length`` steps per row. Here the ticker's bars are cut into blocks of
+    ``length`` consecutive bars; a frame then spans the tail of one block and
+    the head of the next, so its maximum is the larger of a running maximum from
+    the block start (prefix) and a running maximum to the block end (suffix)
+    taken ``length - 1`` bars back. Running frames cost one step per row. The
+    result equals the direct frame maximum exactly, NaN included.
+    """
+    w = ticker_window()
+    x = bars.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / length))
+    block = Window.partitionBy("ticker", "_blk")
+    x = x.withColumns(
+        {
+            "_pre": F.max(col).over(block.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)),
+            "_suf": F.max(col).over(block.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    back = F.lag("_suf", length - 1).over(w)
+    return x.withColumn(out, F.when(back.isNull(), F.col("_pre")).otherwise(F.greatest(F.col("_pre"), back))).drop(
+        "_blk", "_pre", "_suf"
+    )
 
 
 def with_price_vs_high(bars: DataFrame, length: int = 252) -> DataFrame:
     """price_vs_52w_high: close over the rolling maximum close of n bars."""
-    return bars.withColumn("price_vs_52w_high", _ratio(F.col("close"), F.max("close").over(trailing(length))))
+    out = with_rolling_max(bars, length, "close", "_high")
+    return out.withColumn("price_vs_52w_high", _ratio(F.col("close"), F.col("_high"))).drop("_high")
 
 
 def with_bollinger_bands(bars: DataFrame, length: int = 20, k: float = 2.0) -> DataFrame:
