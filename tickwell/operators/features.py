@@ -27,6 +27,16 @@ FEATURE_NAMES = [
 ]
 
 
+# Macro series and their column names in the wide macro table.
+MACRO_COLUMNS = {"vix": "vix_close", "treasury_10y": "treasury_10y", "fed_rate": "fed_rate"}
+
+
+def pivot_macro(staged_macro: DataFrame) -> DataFrame:
+    """One row per date with vix_close, treasury_10y and fed_rate: each the greatest value of its indicator."""
+    aggs = [F.max(F.when(F.col("indicator") == k, F.col("value"))).alias(v) for k, v in MACRO_COLUMNS.items()]
+    return staged_macro.groupBy("date").agg(*aggs)
+
+
 def ticker_sectors(staged_companies: DataFrame) -> DataFrame:
     """One sector per ticker: the greatest non-null staged sector."""
     return staged_companies.groupBy("ticker").agg(F.max("sector").alias("sector"))
@@ -34,8 +44,12 @@ def ticker_sectors(staged_companies: DataFrame) -> DataFrame:
 
 def daily_vix(staged_macro: DataFrame) -> DataFrame:
     """One VIX value per date: the greatest staged value with indicator 'vix'."""
-    vix = staged_macro.filter(F.col("indicator") == "vix")
-    return vix.groupBy("date").agg(F.max("value").alias("vix_close"))
+    return pivot_macro(staged_macro.filter(F.col("indicator") == "vix")).select("date", "vix_close")
+
+
+def attach_macro(features: DataFrame, macro_wide: DataFrame, keep=("vix_close",)) -> DataFrame:
+    """Left join on the exact date (no forward fill) keeping the named macro columns."""
+    return features.join(macro_wide.select("date", *keep), "date", "left")
 
 
 def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
@@ -74,7 +88,7 @@ def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: D
     x = ind.with_macd(x, 12, 26, 9)
     x = ind.with_price_vs_high(x, 252)
     x = with_sector_return(x)
-    x = x.join(vix, "date", "left")
+    x = attach_macro(x, vix)
     return x.filter(F.col("return_1d").isNotNull()).select("ticker", "date", *FEATURE_NAMES)
 
 
@@ -121,3 +135,4 @@ LEFT JOIN sect t ON s.sector IS NOT DISTINCT FROM t.sector AND s.date = t.date
 LEFT JOIN vix v ON s.date = v.date
 WHERE s.return_1d IS NOT NULL
 """
+

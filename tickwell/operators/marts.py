@@ -84,3 +84,20 @@ SELECT * FROM (
   WINDOW w AS (PARTITION BY ticker ORDER BY date)
 ) WHERE return_1d IS NOT NULL
 """
+
+
+def forward_returns(bars: DataFrame, horizon: int = 1) -> DataFrame:
+    """Per ticker and date the log return to the bar ``horizon`` rows ahead: a prediction target.
+
+    The same-day return_1d is a feature, not a label; this looks forward
+    instead. NULL for the last ``horizon`` bars of each ticker.
+    """
+    w = ticker_window()
+    label = F.ln(F.lead("close", horizon).over(w) / F.col("close"))
+    return bars.select("ticker", "date", "close", label.alias(f"forward_return_{horizon}d"))
+
+
+FORWARD_RETURNS_SQL = """
+SELECT ticker, date, close, ln(lead(close, 1) OVER (PARTITION BY ticker ORDER BY date) / close) AS forward_return_1d
+FROM ({bars})
+"""

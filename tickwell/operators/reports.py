@@ -43,3 +43,18 @@ def dates_missing_indicator(staged_prices: DataFrame, staged_macro: DataFrame, i
     bars = staged_prices.groupBy("date").agg(F.count(F.lit(1)).alias("bars"))
     covered = staged_macro.filter(F.col("indicator") == indicator).select("date").distinct()
     return bars.join(covered, "date", "left_anti").select("date", "bars")
+
+
+def feed_revisions(normalized_feed: DataFrame) -> DataFrame:
+    """Per ticker and day delivered with more than one close: how many batches and closes, and their spread.
+
+    Vendors re-send history on new adjustment bases; this shows which bars were
+    revised and by how much. One aggregation, combined map-side.
+    """
+    out = normalized_feed.filter(F.col("ticker").isNotNull() & F.col("date").isNotNull())
+    out = out.groupBy("ticker", "date").agg(
+        F.count_distinct("batch_id").alias("batches"),
+        F.count_distinct("close").alias("distinct_closes"),
+        (F.max("close") - F.min("close")).alias("close_spread"),
+    )
+    return out.filter(F.col("distinct_closes") > 1)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import quality, reports, reshape, retrieval, staging
+from tickwell.operators import marts, quality, reports, reshape, retrieval, staging
 from tickwell.plans import ingest, jobs, snapshots
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
@@ -472,3 +472,16 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     view = retrieval.PRICE_FEATURES_VIEW
     snapshots.materialize_schedule(spark, models.price_features, view, f"{out}/snapshot", SNAPSHOT_RUNS)
     return report
+
+
+# Added reports
+
+
+def run_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and date the next bar's log return, the prediction target for the features."""
+    return marts.forward_returns(_models(spark, tables_dir).bars)
+
+
+def run_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars the price feed delivered with more than one close, with batch counts and spread."""
+    return reports.feed_revisions(feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed")))

@@ -467,3 +467,12 @@ DAILY_REFRESH = (
     f"economic_indicators AS ({INGESTED_MACRO}), "
     + DATA_TESTS_REPORT.strip().removeprefix("WITH ")
 )
+
+FORWARD_RETURNS = marts.FORWARD_RETURNS_SQL.format(bars=UNIQUE_BARS)
+
+FEED_REVISIONS = f"""
+SELECT ticker, date, count(DISTINCT batch_id) AS batches, count(DISTINCT close) AS distinct_closes,
+       max(close) - min(close) AS close_spread
+FROM ({NORMALIZED_FEED}) WHERE ticker IS NOT NULL AND date IS NOT NULL
+GROUP BY ticker, date HAVING count(DISTINCT close) > 1
+"""

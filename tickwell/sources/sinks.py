@@ -7,6 +7,7 @@ the files instead of recomputing the whole plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
@@ -29,3 +30,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a session view (a staging model) and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def append_stage(df: DataFrame, path: str, batch_id: int, batch_column: str = "batch_id") -> bool:
+    """Bulk-append a batch to a stage table, tagged with its batch id; an empty batch writes nothing.
+
+    Returns whether anything was appended. The tag lets a merge keep only the
+    newest batch per key, so a stage table that is never emptied stays correct.
+    """
+    tagged = df.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
+    if tagged.isEmpty():
+        return False
+    tagged.write.mode("append").parquet(path)
+    return True
