@@ -287,3 +287,14 @@ def test_blocked_rolling_max_equals_direct_frame(spark, length):
     assert len(direct) == len(blocked)
     for a, b in zip(sorted(direct, key=key), sorted(blocked, key=key)):
         assert (a.m == b.m) or (math.isnan(a.m) and math.isnan(b.m))
+
+
+@pytest.mark.parametrize("direction", [1, -1])
+def test_neighbor_in_pieces_equals_plain_window(spark, direction):
+    rows = [("hot", i, (i * 37) % 101) for i in range(300)] + [("cold", i, i) for i in range(7)] + [(None, 1, 5)]
+    df = spark.createDataFrame(rows, "g string, t int, v int")
+    piece = F.floor(F.col("t") / 16)
+    split = quality.neighbor_in_pieces(df, ["g"], ["t"], ["v"], piece, direction, "n_")
+    plain = quality.neighbor_in_pieces(df, ["g"], ["t"], ["v"], None, direction, "n_")
+    cols_ = ["g", "t", "v", "n_v", "_edge"]
+    assert sorted(split.select(*cols_).collect(), key=str) == sorted(plain.select(*cols_).collect(), key=str)

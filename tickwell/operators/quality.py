@@ -142,6 +142,58 @@ def check_relationships(
     return child.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
+def neighbor_in_pieces(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    piece: Column | None,
+    direction: int,
+    prefix: str,
+) -> DataFrame:
+    """Add ``<prefix><value>``: the value of the next (direction 1) or previous (-1) row of the group.
+
+    Rows are ordered by ``order`` (ascending, total) within ``group``. With
+    ``piece`` None this is a plain lead or lag over the group. Otherwise
+    ``piece`` must not decrease along the order (for example the month of the
+    first order column): the window then runs over (group, piece), so a group
+    holding a large share of the rows is spread over many tasks, and the rows at
+    the edges of a piece take their neighbour from a small table of one edge row
+    per piece. ``_edge`` is true on rows with no neighbour in the group.
+    """
+    shift = F.lead if direction > 0 else F.lag
+    if piece is None:
+        w = Window.partitionBy(*group).orderBy(*order)
+        out = df.withColumns({f"{prefix}{v}": shift(v).over(w) for v in values})
+        return out.withColumn("_edge", shift(F.lit(1)).over(w).isNull())
+    x = df.withColumn("_piece", piece)
+    w = Window.partitionBy(*group, "_piece").orderBy(*order)
+    x = x.withColumns({f"_in_{v}": shift(v).over(w) for v in values})
+    x = x.withColumn("_piece_edge", shift(F.lit(1)).over(w).isNull())
+    pick = F.min_by if direction > 0 else F.max_by
+    edges = x.groupBy(*group, "_piece").agg(
+        pick(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order])).alias("_edge_row")
+    )
+    across = Window.partitionBy(*group).orderBy("_piece")
+    neighbour = shift("_edge_row").over(across)
+    edges = edges.select(
+        *[F.col(g).alias(f"_g_{g}") for g in group], F.col("_piece").alias("_g_piece"), neighbour.alias("_nb")
+    )
+    cond = F.col("_piece").eqNullSafe(F.col("_g_piece"))
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    joined = x.join(edges, cond, "left")
+    out = joined.withColumns(
+        {
+            f"{prefix}{v}": F.when(F.col("_piece_edge"), F.col(f"_nb.{v}")).otherwise(F.col(f"_in_{v}"))
+            for v in values
+        }
+    )
+    out = out.withColumn("_edge", F.col("_piece_edge") & F.col("_nb").isNull())
+    dropped = ["_piece", "_piece_edge", "_nb", "_g_piece", *[f"_g_{g}" for g in group], *[f"_in_{v}" for v in values]]
+    return out.drop(*dropped)
+
+
 def check_exclusive_ranges(
     df: DataFrame,
     lower: str,
@@ -150,40 +202,49 @@ def check_exclusive_ranges(
     gaps: str = "allowed",
     zero_length: bool = False,
     tie_breakers: Sequence[str] = (),
+    piece: Column | None = None,
 ) -> DataFrame:
     """Ranges that are empty or run into the next range of their partition.
 
     Needs lower < upper (<= with ``zero_length``) and, against the next range's
     lower bound: upper <= next (gaps 'allowed'), = ('not_allowed') or < ('required').
     The last range is exempt from the second rule; NULL bounds fail. Output adds
-    next_lower_bound, lower_ok and upper_ok.
+    next_lower_bound, lower_ok and upper_ok. ``piece`` splits large partitions
+    (see neighbor_in_pieces).
     """
-    order = [F.col(lower), F.col(upper), *[F.col(c) for c in tie_breakers]]
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    lo, hi = F.col(lower), F.col(upper)
-    nxt = F.col("next_lower_bound")
+    order = [lower, upper, *tie_breakers]
+    out = neighbor_in_pieces(df, list(partition_by), order, [lower], piece, 1, "_next_")
+    out = out.withColumnRenamed(f"_next_{lower}", "next_lower_bound")
+    lo, hi, nxt = F.col(lower), F.col(upper), F.col("next_lower_bound")
     within = (lo <= hi) if zero_length else (lo < hi)
     against = {"allowed": hi <= nxt, "not_allowed": hi == nxt, "required": hi < nxt}[gaps]
-    out = df.withColumns({"next_lower_bound": F.lead(lower).over(w), "_last": F.lead(F.lit(1)).over(w).isNull()})
     out = out.withColumns(
         {
             "lower_ok": F.coalesce(within, F.lit(False)),
-            "upper_ok": F.when(F.col("_last"), F.lit(True)).otherwise(F.coalesce(against, F.lit(False))),
+            "upper_ok": F.when(F.col("_edge"), F.lit(True)).otherwise(F.coalesce(against, F.lit(False))),
         }
-    ).drop("_last")
+    ).drop("_edge")
     return out.filter(~F.col("lower_ok") | ~F.col("upper_ok"))
 
 
 def check_sequential_values(
-    df: DataFrame, column: str, interval: int = 1, datepart: str | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    interval: int = 1,
+    datepart: str | None = None,
+    by: Sequence[str] = (),
+    piece: Column | None = None,
 ) -> DataFrame:
     """Rows whose value is not the previous row's value plus the step.
 
     Numeric steps add ``interval``; with ``datepart`` ('day', 'month', ...) the
     step is a calendar interval. The first row of each group is never reported.
+    ``piece`` splits large groups (see neighbor_in_pieces).
     """
-    w = Window.partitionBy(*by).orderBy(column)
-    prev = F.col(f"previous_{column}")
+    prev_name = f"previous_{column}"
+    out = neighbor_in_pieces(df, list(by), [column], [column], piece, -1, "_prev_")
+    out = out.withColumnRenamed(f"_prev_{column}", prev_name).drop("_edge")
+    prev = F.col(prev_name)
     if datepart is None:
         expected = prev + F.lit(interval)
     elif datepart.lower() == "month":
@@ -192,7 +253,6 @@ def check_sequential_values(
         expected = F.date_add(prev, interval)
     else:
         expected = F.timestamp_add(datepart, F.lit(interval), prev)
-    out = df.withColumn(f"previous_{column}", F.lag(column).over(w))
     return out.filter(prev.isNotNull() & (F.col(column) != expected))
 
 

@@ -288,8 +288,10 @@ def run_check_exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFram
     ranges = feed.groupBy("ticker", "batch_id").agg(
         F.min("Date").alias("lower_bound"), F.max("Date").alias("upper_bound")
     )
+    # A polled ticker has many batches: its ranges are checked month by month in parallel.
+    month = F.date_trunc("month", F.col("lower_bound"))
     out = quality.check_exclusive_ranges(
-        ranges, "lower_bound", "upper_bound", ["ticker"], gaps="allowed", tie_breakers=["batch_id"]
+        ranges, "lower_bound", "upper_bound", ["ticker"], gaps="allowed", tie_breakers=["batch_id"], piece=month
     )
     return out.select("ticker", "batch_id", "lower_bound", "upper_bound", "next_lower_bound", "lower_ok", "upper_ok")
 
@@ -297,7 +299,7 @@ def run_check_exclusive_ranges(spark: SparkSession, tables_dir: str) -> DataFram
 def run_check_sequential_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Policy-rate rows that do not follow the previous row by exactly one month."""
     staged = _models(spark, tables_dir).stg_macro.filter(F.col("series_id") == "FEDFUNDS")
-    out = quality.check_sequential_values(staged, "date", 1, "month", by=["series_id"])
+    out = quality.check_sequential_values(staged, "date", 1, "month", by=["series_id"], piece=F.year("date"))
     return out.select("series_id", "date", "previous_date")
 
 
