@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for a NULL field in a surrogate key (non-legacy mode).
+# Text that stands for a NULL field in a surrogate key (non-legacy mode); it must
+# equal the text existing warehouses used, or their keys would not match ours.
 SURROGATE_KEY_NULL = "_dbt_utils_surrogate_key_null_"
 
 # Earth radius in miles and the miles-to-kilometres factor of the distance function.
