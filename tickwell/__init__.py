@@ -1,0 +1 @@
+"""tickwell: PySpark jobs for a daily market-data stack."""

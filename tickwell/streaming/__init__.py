@@ -1 +1 @@
-"""streaming"""
+"""Restartable Structured Streaming upserts of landed files."""
