@@ -298,3 +298,23 @@ def test_neighbor_in_pieces_equals_plain_window(spark, direction):
     plain = quality.neighbor_in_pieces(df, ["g"], ["t"], ["v"], None, direction, "n_")
     cols_ = ["g", "t", "v", "n_v", "_edge"]
     assert sorted(split.select(*cols_).collect(), key=str) == sorted(plain.select(*cols_).collect(), key=str)
+
+
+def test_as_of_with_publication_delay(spark):
+    # Rows become available at 18:00 on their day and live for one day.
+    table = spark.createDataFrame(
+        [("Z", D(2024, 1, 4), 4.0), ("Z", D(2024, 1, 5), 5.0)], "ticker string, date date, ma_5 double"
+    )
+    view = retrieval.FeatureView("v", "ticker", "date", dt.timedelta(days=1), ["ma_5"], dt.timedelta(hours=18))
+    stamps = {
+        1: dt.datetime(2024, 1, 5, 10, 0),  # Friday morning: Thursday's row (from Thu 18:00)
+        2: dt.datetime(2024, 1, 5, 18, 0),  # Friday 18:00: Friday's row
+        3: dt.datetime(2024, 1, 6, 18, 0),  # Saturday 18:00: Friday's row, on the bound
+        4: dt.datetime(2024, 1, 6, 18, 0, 1),  # too late
+        5: dt.datetime(2024, 1, 4, 17, 59),  # before Thursday's row is out
+    }
+    requests = spark.createDataFrame(
+        list(stamps.items()), "request_id long, event_timestamp timestamp_ntz"
+    ).withColumn("ticker", F.lit("Z"))
+    out = {r.request_id: r["v__ma_5"] for r in retrieval.historical_features(requests, view, table, "request_id").collect()}
+    assert out == {1: 4.0, 2: 5.0, 3: 5.0, 4: None, 5: None}
