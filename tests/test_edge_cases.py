@@ -318,3 +318,14 @@ def test_as_of_with_publication_delay(spark):
     ).withColumn("ticker", F.lit("Z"))
     out = {r.request_id: r["v__ma_5"] for r in retrieval.historical_features(requests, view, table, "request_id").collect()}
     assert out == {1: 4.0, 2: 5.0, 3: 5.0, 4: None, 5: None}
+
+
+def test_global_ranks_across_many_partitions(spark):
+    values = [f"v{(i * 7919) % 317:03d}" if i % 11 else None for i in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(7)
+    got = [(r.value, r.n, r.rank) for r in reshape.column_values(df, "v").orderBy("rank").collect()]
+    counts = {}
+    for v in values:
+        counts[v] = counts.get(v, 0) + 1
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+    assert got == [(v, n, i + 1) for i, (v, n) in enumerate(expected)]
