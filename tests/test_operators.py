@@ -155,3 +155,40 @@ def test_union_by_pattern(spark):
     spark.createDataFrame([(2, "f")], "user_id int, event string").createOrReplaceTempView("data_events_20240102")
     out = reshape.union_by_pattern(spark, "DATA_EVENTS_%", exclude="%0102")
     assert [(r.source_relation, r.user_id) for r in out.collect()] == [("data_events_20240101", 1)]
+
+
+def test_strict_row_counts(spark):
+    a = spark.createDataFrame([("x",), (None,), ("y",)], "g string")
+    b = spark.createDataFrame([("x",), (None,), (None,)], "g string")
+    strict = sorted((r.g or "", r.count_a, r.count_b) for r in quality.check_equal_rowcount(a, b, ["g"], strict=True).collect())
+    assert strict == [("", 1, 2), ("y", 1, 0)]
+    assert quality.check_equal_rowcount(a, b, ["g"]).count() == 0
+    fewer = sorted((r.g or "", r.excess) for r in quality.check_fewer_rows(a, b, ["g"], strict=True).collect())
+    assert fewer == [("x", 1), ("y", 1)]
+
+
+def test_range_gap_modes(spark):
+    df = spark.createDataFrame([("t", 1, 0, 2), ("t", 2, 2, 4), ("t", 3, 5, 6)], "k string, id int, lo int, hi int")
+
+    def bad(gaps):
+        out = quality.check_exclusive_ranges(df, "lo", "hi", ["k"], gaps=gaps, tie_breakers=["id"])
+        return sorted(r.id for r in out.collect())
+
+    assert bad("allowed") == []
+    assert bad("not_allowed") == [2]
+    assert bad("required") == [1]
+
+
+def test_distance_units_and_key_nulls(spark):
+    import hashlib
+
+    from tickwell.functions import columns as cols
+
+    df = spark.createDataFrame([(0.0, 0.0, 0.0, 0.0, None), (0.0, 0.0, 0.0, 1.0, "a")], "a double, b double, c double, d double, s string")
+    miles = [r.m for r in df.select(cols.haversine_distance("a", "b", "c", "d").alias("m")).collect()]
+    km = [r.k for r in df.select(cols.haversine_distance("a", "b", "c", "d", unit="km").alias("k")).collect()]
+    assert miles[0] == 0.0 and km[1] == pytest.approx(miles[1] * 1.60934)
+    with pytest.raises(ValueError):
+        cols.haversine_distance("a", "b", "c", "d", unit="ft")
+    keys = [r.k for r in df.select(cols.surrogate_key(["s", "a"]).alias("k")).collect()]
+    assert keys[0] == hashlib.md5(f"{cols.SURROGATE_KEY_NULL}-0.0".encode()).hexdigest()

@@ -260,25 +260,47 @@ def _group_counts(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
 
 
-def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Groups present on both sides whose row counts differ, with the absolute difference.
+def _paired_counts(a: DataFrame, b: DataFrame, by: Sequence[str], strict: bool) -> DataFrame:
+    """count_a and count_b per group.
 
-    Groups on one side only score 0 and are not reported.
+    By default only groups found on both sides with equal non-NULL keys are
+    paired (a group on one side scores 0). With ``strict`` the keys join
+    null-safely and a group missing from one side counts 0 rows there.
     """
-    joined = _group_counts(a, by, "count_a").join(_group_counts(b, by, "count_b"), list(by), "inner")
+    left, right = _group_counts(a, by, "count_a"), _group_counts(b, by, "count_b")
+    if not strict:
+        return left.join(right, list(by), "inner")
+    right = right.select(*[F.col(c).alias(f"_b_{c}") for c in by], "count_b")
+    cond = F.lit(True)
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_b_{c}"))
+    joined = left.join(right, cond, "full_outer")
+    return joined.select(
+        *[F.coalesce(F.col(c), F.col(f"_b_{c}")).alias(c) for c in by],
+        F.coalesce("count_a", F.lit(0)).alias("count_a"),
+        F.coalesce("count_b", F.lit(0)).alias("count_b"),
+    )
+
+
+def check_equal_rowcount(a: DataFrame, b: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
+    """Groups whose row counts differ, with the absolute difference.
+
+    By default groups on one side only score 0 and are not reported (see _paired_counts).
+    """
+    joined = _paired_counts(a, b, by, strict)
     joined = joined.withColumn("difference", F.abs(F.col("count_a") - F.col("count_b")))
     return joined.filter(F.col("difference") > 0)
 
 
-def check_fewer_rows(a: DataFrame, b: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Groups present on both sides where ``a`` is not strictly smaller than ``b``.
+def check_fewer_rows(a: DataFrame, b: DataFrame, by: Sequence[str], strict: bool = False) -> DataFrame:
+    """Groups where ``a`` is not strictly smaller than ``b``.
 
-    excess is count_a - count_b, or 1 when they are equal.
+    excess is count_a - count_b, or 1 when they are equal. By default groups on
+    one side only score 0 and are not reported (see _paired_counts).
     """
-    joined = _group_counts(a, by, "count_a").join(_group_counts(b, by, "count_b"), list(by), "inner")
+    joined = _paired_counts(a, b, by, strict)
     diff = F.col("count_a") - F.col("count_b")
-    joined = joined.filter(diff >= 0).withColumn("excess", F.when(diff == 0, F.lit(1)).otherwise(diff).cast("bigint"))
-    return joined
+    return joined.filter(diff >= 0).withColumn("excess", F.when(diff == 0, F.lit(1)).otherwise(diff).cast("bigint"))
 
 
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
