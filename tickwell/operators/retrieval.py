@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwell.functions.times import ntz
-
 from tickwell.operators.features import FEATURE_NAMES
 
 
