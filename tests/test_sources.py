@@ -52,3 +52,12 @@ def test_pivot_macro_takes_the_greatest_value(spark):
     )
     row = features.pivot_macro(staging.stage_macro(raw)).collect()[0]
     assert (row.vix_close, row.treasury_10y, row.fed_rate) == (12.0, 4.0, None)
+
+
+def test_replacing_a_table_keeps_earlier_versions(spark):
+    path = f"{new_run_dir(spark, 'versions')}/table"
+    first = sinks.replace_table(spark.createDataFrame([(1,)], "x int"), path)
+    second = sinks.replace_table(spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert [r.x for r in first.collect()] == [1]
+    assert sorted(r.x for r in second.collect()) == [2, 3]
+    assert sorted(r.x for r in sinks.read_current(spark, path).collect()) == [2, 3]

@@ -1,23 +1,50 @@
 """Writing tables to shared storage and reading them back.
 
 A written table cuts the lineage of what follows: executors lost later re-read
-the files instead of recomputing the whole plan.
+the files instead of recomputing the whole plan. Writers never overwrite or
+delete: a table is replaced by publishing a new version next to the old ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Folder, inside a table's folder, of the log naming its published versions.
+VERSION_LOG = "_current"
+VERSION_LOG_SCHEMA = T.StructType(
+    [T.StructField("version_path", T.StringType()), T.StructField("published_at", T.TimestampNTZType())]
+)
 
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` over the table at ``path`` and return the table read back.
+    """Publish ``df`` as the new current version of the table at ``path``; return it read back.
 
-    ``df`` must not read from ``path`` itself; merged versions of a table go to a
-    new location through write_new_table instead.
+    Nothing is overwritten or deleted: the rows go to a new version folder under
+    ``path`` and a row naming it is appended to the table's version log, so a
+    reader of the previous version is never disturbed and a failed write leaves
+    the current version in place. read_current finds the newest version.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    spark = df.sparkSession
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    version = f"{path.rstrip('/')}/_v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").format(fmt).save(version)
+    entry = spark.createDataFrame([(version, stamp)], VERSION_LOG_SCHEMA)
+    entry.write.mode("append").parquet(f"{path.rstrip('/')}/{VERSION_LOG}")
+    return spark.read.format(fmt).load(version)
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest published version of the table at ``path`` (see replace_table)."""
+    log = spark.read.schema(VERSION_LOG_SCHEMA).parquet(f"{path.rstrip('/')}/{VERSION_LOG}")
+    newest = log.orderBy(F.col("published_at").desc(), F.col("version_path").desc()).limit(1).collect()
+    if not newest:
+        raise ValueError(f"no published version under {path}")
+    return spark.read.format(fmt).load(newest[0]["version_path"])
 
 
 def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
