@@ -44,3 +44,16 @@ def test_no_job_uses_python_or_cartesian_products(spark, data_root):
         plan = plan_text(job(spark, tables))
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
             assert banned not in plan, (job.__name__, banned)
+
+
+def test_snapshot_runs_prune_year_partitions(spark, data_root):
+    import datetime as dt
+
+    from tickwell.operators import retrieval
+
+    table = q._feature_table(spark, f"{data_root}/sf0.001")
+    window = retrieval.rows_timed_between(
+        table, retrieval.PRICE_FEATURES_VIEW, dt.datetime(2024, 3, 1, 21), dt.datetime(2024, 3, 4, 21)
+    )
+    plan = plan_text(window)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwell.functions.times import ntz
 from tickwell.operators.features import FEATURE_NAMES
+from tickwell.sources.sinks import with_year_filter
 
 
 @dataclass(frozen=True)
@@ -121,6 +122,8 @@ def lookup_latest(
 
 def rows_timed_between(table: DataFrame, view: FeatureView, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Rows timed in (start, end]. Without a delay this is a plain date range, pushed into the scan."""
+    # A table laid out by year reads only the years in range.
+    table = with_year_filter(table, (start - view.available_after).date(), (end - view.available_after).date())
     if not view.available_after:
         # D 00:00 > start  <=>  D > date(start);  D 00:00 <= end  <=>  D <= date(end)
         day = F.col(view.date_col)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickwell.operators import quality
 from tickwell.plans.models import Models
-from tickwell.sources.sinks import publish_view, replace_table
+from tickwell.sources.sinks import publish_view, replace_daily_table, replace_table
 
 # not_null tests of the standing suite: (model, column), in suite order.
 NOT_NULL_TESTS = [
@@ -53,8 +53,9 @@ def standing_tests(models: Models) -> DataFrame:
 def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFrame:
     """Rebuild every model in dependency order: staging as views, the rest as full tables.
 
-    Tables are written under ``location/<model>`` in full and read back, and
-    later models read the published tables. Returns one row per model: model,
+    Tables are published under ``location/<model>`` in full (a new version,
+    daily tables laid out by year) and read back, and later models read the
+    published tables. Returns one row per model: model,
     kind and rows. A model whose build fails gets NULL rows, and so does every
     model downstream of it; those are not written.
     """
@@ -67,7 +68,10 @@ def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFr
                 if kind == "view":
                     published = publish_view(models.model(name), name)
                 else:
-                    published = replace_table(models.model(name), f"{location}/{name}")
+                    model = models.model(name)
+                    # Daily tables are laid out by year, so date-range readers prune.
+                    publish = replace_daily_table if "date" in model.columns else replace_table
+                    published = publish(model, f"{location}/{name}")
                     models.use_published(name, published)
                 rows = published.count()
             except Exception:

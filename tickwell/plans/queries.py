@@ -21,7 +21,7 @@ from tickwell.session import new_run_dir
 from tickwell.sources import feeds, upsert
 from tickwell.sources.raw import raw_source_report, read_table, table_path
 from tickwell.sources.schemas import DECLARED_COLUMNS, TABLE_SCHEMAS
-from tickwell.sources.sinks import publish_view, replace_table
+from tickwell.sources.sinks import YEAR_COLUMN, publish_view, replace_daily_table, replace_table
 
 # The fixed run time of the jobs that stamp or judge by the current time, so
 # that reruns are reproducible.
@@ -79,8 +79,8 @@ def run_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the feature table (price_features) in full."""
-    return _write_model(spark, tables_dir, "price_features")
+    """Write the feature table (price_features) in full, laid out by year."""
+    return _feature_table(spark, tables_dir).drop(YEAR_COLUMN)
 
 
 # Reports over the raw and staged tables
@@ -394,7 +394,9 @@ def run_ingest_macro_payloads(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_model(spark, tables_dir, "price_features")
+    """The feature table published by year; the read-back keeps the year column for pruning."""
+    path = f"{new_run_dir(spark, 'models')}/price_features"
+    return replace_daily_table(_models(spark, tables_dir).price_features, path)
 
 
 def run_historical_features(spark: SparkSession, tables_dir: str) -> DataFrame:

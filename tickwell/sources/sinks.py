@@ -21,18 +21,24 @@ VERSION_LOG_SCHEMA = T.StructType(
 )
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def replace_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None
+) -> DataFrame:
     """Publish ``df`` as the new current version of the table at ``path``; return it read back.
 
     Nothing is overwritten or deleted: the rows go to a new version folder under
     ``path`` and a row naming it is appended to the table's version log, so a
     reader of the previous version is never disturbed and a failed write leaves
     the current version in place. read_current finds the newest version.
+    ``partition_by`` names columns to lay the version out by (read back last).
     """
     spark = df.sparkSession
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = f"{path.rstrip('/')}/_v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").format(fmt).save(version)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(version)
     entry = spark.createDataFrame([(version, stamp)], VERSION_LOG_SCHEMA)
     entry.write.mode("append").parquet(f"{path.rstrip('/')}/{VERSION_LOG}")
     return spark.read.format(fmt).load(version)
@@ -70,3 +76,23 @@ def append_stage(df: DataFrame, path: str, batch_id: int, batch_column: str = "b
         return False
     tagged.write.mode("append").parquet(path)
     return True
+
+
+# Column by which published daily tables are laid out.
+YEAR_COLUMN = "year"
+
+
+def replace_daily_table(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
+    """Publish a daily table laid out by year of ``date_col``; the read-back carries ``year`` last.
+
+    Date-range readers that also filter on ``year`` read only the partitions in
+    range (partition pruning); see with_year_filter.
+    """
+    return replace_table(df.withColumn(YEAR_COLUMN, F.year(date_col)), path, partition_by=[YEAR_COLUMN])
+
+
+def with_year_filter(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Restrict a table laid out by year to the years from ``first`` to ``last``, when it has the column."""
+    if YEAR_COLUMN not in df.columns:
+        return df
+    return df.filter(F.col(YEAR_COLUMN).between(first.year, last.year))
