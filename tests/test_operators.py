@@ -192,3 +192,15 @@ def test_distance_units_and_key_nulls(spark):
         cols.haversine_distance("a", "b", "c", "d", unit="ft")
     keys = [r.k for r in df.select(cols.surrogate_key(["s", "a"]).alias("k")).collect()]
     assert keys[0] == hashlib.md5(f"{cols.SURROGATE_KEY_NULL}-0.0".encode()).hexdigest()
+
+
+def test_column_values_orders_and_limits(spark):
+    df = spark.createDataFrame([("b",), ("a",), ("a",), (None,), ("c",), ("c",), ("c",)], "v string")
+    by_count = [(r.value, r.rank) for r in reshape.column_values(df, "v", max_records=2).orderBy("rank").collect()]
+    assert by_count == [("c", 1), ("a", 2)]
+    by_value = [r.value for r in reshape.column_values(df, "v", order_by="value desc").orderBy("rank").collect()]
+    assert by_value == ["c", "b", "a", None]
+    rare = [r.value for r in reshape.column_values(df, "v", order_by="count asc", where="v <> 'b'").orderBy("rank").collect()]
+    assert rare == ["a", "c"]
+    with pytest.raises(ValueError):
+        reshape.column_values(df, "v", order_by="n")
