@@ -61,3 +61,19 @@ def test_replacing_a_table_keeps_earlier_versions(spark):
     assert [r.x for r in first.collect()] == [1]
     assert sorted(r.x for r in second.collect()) == [2, 3]
     assert sorted(r.x for r in sinks.read_current(spark, path).collect()) == [2, 3]
+
+
+def test_publish_layers_skips_models_downstream_of_a_failure(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tickwell.plans.jobs import publish_layers
+    from tickwell.plans.models import Models, RawTables
+
+    raw = RawTables.load(spark, f"{data_root}/sf0.001")
+    # A made-up fault: reading the close column fails at run time.
+    broken = raw.stock_prices.withColumn("close", F.expr("raise_error('unreadable close')").cast("double"))
+    location = new_run_dir(spark, "publish-failure")
+    models = Models(RawTables(broken, raw.company_info, raw.economic_indicators))
+    report = {r.model: r.rows for r in publish_layers(spark, models, location).collect()}
+    assert report["stg_companies"] is not None and report["dim_companies"] is not None and report["stg_macro"] is not None
+    assert all(report[m] is None for m in ("stg_prices", "fct_daily_prices", "fct_returns", "price_features"))

@@ -489,3 +489,8 @@ def run_forward_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars the price feed delivered with more than one close, with batch counts and spread."""
     return reports.feed_revisions(feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed")))
+
+
+def run_company_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed company responses that ingestion sets aside: payload_id and reason."""
+    return upsert.company_quarantine(read_table(spark, tables_dir, "company_payloads"))

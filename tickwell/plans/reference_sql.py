@@ -476,3 +476,7 @@ SELECT ticker, date, count(DISTINCT batch_id) AS batches, count(DISTINCT close)
 FROM ({NORMALIZED_FEED}) WHERE ticker IS NOT NULL AND date IS NOT NULL
 GROUP BY ticker, date HAVING count(DISTINCT close) > 1
 """
+
+COMPANY_PAYLOAD_QUARANTINE = f"""
+SELECT payload_id, status AS reason FROM ({PARSED_COMPANY_PAYLOADS}) WHERE status <> 'ok'
+"""
