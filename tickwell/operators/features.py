@@ -1,4 +1,4 @@
-"""The flagship feature table and the retrieval jobs built on it."""
+"""The flagship feature table: fourteen technical, sector and market features per ticker and day."""
 
 from __future__ import annotations
 
@@ -71,10 +71,11 @@ def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: D
     ``bars`` holds one bar per (ticker, date) (see marts.unique_bars). Returns,
     moving averages, volatility, volume ratio, Bollinger bands, RSI, MACD and the
     52-week-high ratio come from one window pipeline over the ticker ordering
-    (one shuffle by ticker). Sector and VIX are dimension lookups, broadcast after
-    a size check, so no self-join reassembles the indicators. Rows are the bars
-    with a non-null 1-day return, the filter applied last so that every bar
-    still feeds every frame.
+    (one shuffle by ticker); the sector mean is a window over (sector, date) on
+    the same rows. The ticker's sector and the day's VIX are dimension lookups,
+    broadcast after a size check, so no self-join reassembles the indicators.
+    Rows are the bars with a non-null 1-day return, the filter applied last so
+    that every bar still feeds every frame.
     """
     sectors = broadcast_if_small(ticker_sectors(staged_companies))
     vix = broadcast_if_small(daily_vix(staged_macro))
