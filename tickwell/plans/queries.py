@@ -320,7 +320,9 @@ def run_check_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_check_equality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged closes before and after merging the landed feed: the set difference both ways."""
     raw = read_table(spark, tables_dir, "stock_prices")
-    merged = upsert.upsert_prices(raw, feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed")))
+    # The merged table feeds both directions of the difference: write it once and read it back.
+    out = new_run_dir(spark, "check_equality")
+    merged = ingest.ingest_price_feed(read_table(spark, tables_dir, "price_feed"), raw, f"{out}/stock_prices")
     before = staging.stage_prices(raw)
     after = staging.stage_prices(merged)
     return quality.check_equality(before, after, ["ticker", "date", "close"])
