@@ -77,3 +77,12 @@ def test_publish_layers_skips_models_downstream_of_a_failure(spark, data_root):
     report = {r.model: r.rows for r in publish_layers(spark, models, location).collect()}
     assert report["stg_companies"] is not None and report["dim_companies"] is not None and report["stg_macro"] is not None
     assert all(report[m] is None for m in ("stg_prices", "fct_daily_prices", "fct_returns", "price_features"))
+
+
+def test_command_line_runner(spark, data_root, capsys):
+    from tickwell.__main__ import job_names, main
+
+    assert "price_features" in job_names() and "daily_refresh" in job_names()
+    out = f"{new_run_dir(spark, 'cli')}/jumps"
+    main(["check_price_jumps", f"{data_root}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).columns == ["ticker", "date", "close", "prev_close", "ratio"]

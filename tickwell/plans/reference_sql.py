@@ -11,6 +11,7 @@ The building blocks live beside the operators they describe.
 from __future__ import annotations
 
 from tickwell.operators import features, marts, staging
+from tickwell.operators.retrieval import SERVED_FEATURES
 
 STAGED_PRICES = staging.STAGED_PRICES_SQL
 STAGED_COMPANIES = staging.STAGED_COMPANIES_SQL
@@ -404,10 +405,8 @@ SELECT w.series_id, w.indicator, w.date, w.value, TIMESTAMP '2025-01-01 00:00:00
 WHERE NOT EXISTS (SELECT 1 FROM economic_indicators t WHERE t.series_id = w.series_id AND t.date = w.date)
 """
 
-_SERVED = [
-    "ma_5", "ma_20", "ma_50", "rsi_14", "volatility_20d", "volume_ratio", "bb_upper", "bb_lower",
-    "macd", "macd_signal", "price_vs_52w_high", "sector_return_1w", "vix_close", "return_1d",
-]
+# The served features in serving order.
+_SERVED = SERVED_FEATURES
 
 HISTORICAL_FEATURES = f"""
 WITH f AS ({PRICE_FEATURES}),
