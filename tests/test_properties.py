@@ -66,3 +66,18 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(one, many)
+
+
+def test_distributed_jobs_do_not_depend_on_partitioning(spark, data_root):
+    tables = f"{data_root}/odd"
+    jobs = [q.run_column_values, q.run_check_exclusive_ranges, q.run_check_sequential_values, q.run_historical_features]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = {}
+    try:
+        for parts in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results[parts] = [spark_rows(job(spark, tables)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for one, many in zip(results["1"], results["13"]):
+        assert_same_rows(one, many)
