@@ -86,3 +86,24 @@ def test_command_line_runner(spark, data_root, capsys):
     out = f"{new_run_dir(spark, 'cli')}/jumps"
     main(["check_price_jumps", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).columns == ["ticker", "date", "close", "prev_close", "ratio"]
+
+
+def test_unreadable_macro_observations_are_quarantined(spark):
+    import datetime as dt
+
+    from tickwell.sources import feeds
+    from tickwell.sources.schemas import MACRO_PAYLOADS
+
+    # Made-up payload bodies for the test: one readable, one bad value, one bad date, one missing marker.
+    body = (
+        '{"observations": [{"date": "2024-01-02", "value": "1.5"}, {"date": "2024-01-03", "value": "n/a"},'
+        ' {"date": "not a date", "value": "2"}, {"date": "2024-01-04", "value": "."}]}'
+    )
+    payloads = spark.createDataFrame(
+        [(1, "VIXCLS", "u", dt.datetime(2024, 1, 5), 200, body), (2, "VIXCLS", "u", dt.datetime(2024, 1, 5), 200, "{")],
+        MACRO_PAYLOADS,
+    )
+    bad = sorted((r.value_text, r.reason) for r in feeds.unreadable_macro_observations(payloads).collect())
+    assert bad == [("2", "unreadable_date"), ("n/a", "unreadable_value")]
+    parsed = feeds.parse_macro_payloads(payloads).collect()
+    assert len(parsed) == 3 and sum(r.value is not None for r in parsed) == 2
