@@ -204,3 +204,13 @@ def test_column_values_orders_and_limits(spark):
     assert rare == ["a", "c"]
     with pytest.raises(ValueError):
         reshape.column_values(df, "v", order_by="n")
+
+
+def test_report_entries_with_a_where_filter(spark, people):
+    entries = [
+        quality.check("all", quality.check_not_null, people, "name"),
+        quality.check("grp_x", quality.check_not_null, people, "name", where="grp = 'x'"),
+        quality.check("tolerated", quality.check_not_null, people, "score", warn_if=1, error_if=1),
+    ]
+    got = {r.test: (r.failures, r.status) for r in quality.quality_report(entries).collect()}
+    assert got == {"all": (1, "error"), "grp_x": (0, "pass"), "tolerated": (1, "pass")}

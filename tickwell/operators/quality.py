@@ -348,6 +348,21 @@ class Check:
     error_if: int = 0  # failures above this fail
 
 
+def check(
+    name: str,
+    fn,
+    df: DataFrame,
+    *args,
+    where: str | Column | None = None,
+    warn_if: int = 0,
+    error_if: int = 0,
+    **kwargs,
+) -> Check:
+    """A report entry: ``fn(df, *args, **kwargs)`` on ``df`` filtered by ``where`` first."""
+    src = df if where is None else df.filter(_expr(where))
+    return Check(name, fn(src, *args, **kwargs), warn_if=warn_if, error_if=error_if)
+
+
 def row_check_counts(df: DataFrame, predicates: dict[str, Column]) -> DataFrame:
     """Failure counts of several row-level checks over one table in a single pass.
 
