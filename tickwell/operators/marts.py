@@ -36,7 +36,7 @@ def unique_bars(staged_prices: DataFrame) -> DataFrame:
     """One bar per (ticker, date).
 
     Identical rows count once; among differing rows the greatest close wins, then
-    volume, open, high and low. A max over a struct is a hash aggregate with a
+    volume, open, high and low. A max over a struct is an aggregate with a
     map-side partial step, so repeated copies of a bar collapse before the shuffle.
     """
     best = F.max(F.struct("close", "volume", "open", "high", "low")).alias("bar")
