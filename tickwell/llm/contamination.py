@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwell.llm.bitmaps import hash_bitmap, in_bitmap
 from tickwell.llm.tables import saved
 from tickwell.llm.words import ALPHANUMERIC, FOLD_ASCII, Words, find_words, text_slices, whole_windows, window_keys
 from tickwell.sources.raw import table_path
@@ -25,7 +26,6 @@ WINDOW = 13
 RUN = 5
 # The bitmap has this many bits (4 MB) whatever the size of the benchmark; a full one only filters less.
 BITMAP_BITS = 1 << 25
-BITS_PER_ROW = 32768  # of bitmap_construct_agg
 
 
 def fingerprints(words: Words) -> np.ndarray:
@@ -64,30 +64,10 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     return columns.mapInArrow(windows, "item_id string, length int, key long, print long").distinct()
 
 
-def fingerprint_bitmap(windows: DataFrame) -> np.ndarray:
-    """A bitmap with the slots of all fingerprints set; at most 4 MB reach the driver."""
-    slot = F.shiftrightunsigned("print", 64 - (BITMAP_BITS.bit_length() - 1))
-    rows = (
-        windows.select(F.floor(slot / BITS_PER_ROW).alias("row"), (slot % BITS_PER_ROW).alias("bit"))
-        .groupBy("row")
-        .agg(F.bitmap_construct_agg("bit").alias("bits"))
-        .collect()
-    )
-    bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
-    for row in rows:
-        bits = np.frombuffer(row["bits"], np.uint8)
-        bitmap[row["row"] * BITS_PER_ROW // 8 :][: len(bits)] = bits
-    return bitmap
-
-
 def candidate_windows(docs: DataFrame, bitmap: np.ndarray, short_lengths: list[int]) -> DataFrame:
     """(row, doc_id, n_words, windows) per document: its windows whose fingerprint the bitmap holds."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-    def listed(marks: np.ndarray) -> np.ndarray:
-        slot = marks >> np.uint64(64 - (BITMAP_BITS.bit_length() - 1))
-        return (shared.value[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
@@ -95,7 +75,7 @@ def candidate_windows(docs: DataFrame, bitmap: np.ndarray, short_lengths: list[i
                 found = []
                 for length in (*short_lengths, WINDOW):
                     marks = fingerprints(words) if length == WINDOW else window_keys(words.key, length)
-                    at = np.flatnonzero(listed(marks))
+                    at = np.flatnonzero(in_bitmap(shared.value, marks))
                     at = at[whole_windows(words, length)[at]]
                     keys = window_keys(words.key, length)[at] if len(at) else np.zeros(0, np.uint64)
                     found.append((at, np.full(len(at), length), keys))
@@ -122,7 +102,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     windows = saved(benchmark_windows(benchmark), "benchmark_windows")
     lengths = [row["length"] for row in windows.select("length").distinct().collect() if row["length"] < WINDOW]
-    texts = saved(candidate_windows(docs, fingerprint_bitmap(windows), sorted(lengths)), "candidates")
+    texts = saved(candidate_windows(docs, hash_bitmap(windows, "print", BITMAP_BITS), sorted(lengths)), "candidates")
     hits = texts.select("row", F.inline("windows")).join(windows.select("length", "key", "item_id"), ["length", "key"])
     per_text = hits.groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"),
