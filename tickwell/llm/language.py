@@ -130,11 +130,12 @@ class CrossParser:
         for i, table in enumerate(self.tables):
             state = np.zeros(len(owner), np.int32)
             cuts = np.zeros(len(owner), np.int32)
-            for symbols in steps:
+            for place, symbols in enumerate(steps):
                 state += symbols
                 state = table[state]
                 broken = state >> 31
-                cuts -= broken
+                if place:  # before the first character there is no phrase to end
+                    cuts -= broken
                 state ^= broken
             total[:, i] = np.bincount(owner, cuts + 1, len(texts))
         return counts[bounds[1:]] - counts[bounds[:-1]], total

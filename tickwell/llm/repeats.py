@@ -26,7 +26,7 @@ BITMAP_BITS = 1 << 27  # 16 MB
 HELD_WINDOWS = 1 << 21
 DOCUMENTS_PER_GROUP = 2000
 
-DEALT = "bucket long, keys binary, docs binary, starts binary"
+DEALT = "bucket long, docs binary, starts binary, keys binary"
 HITS = "bucket long, docs binary, starts binary"
 
 
@@ -67,11 +67,28 @@ def _repeats(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+def _dealt(bucket: np.ndarray, docs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[bytes]]]:
+    """The packed entries of each bucket."""
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order])) + 1
     for part in np.split(order, cuts) if len(order) else []:
-        yield int(bucket[part[0]]), [column[part].tobytes() for column in columns]
+        yield int(bucket[part[0]]), [_steps(docs[part]).tobytes(), *[column[part].tobytes() for column in columns]]
+
+
+def _steps(docs: np.ndarray) -> np.ndarray:
+    """Document ids as differences, which shuffle files compress well."""
+    return np.diff(docs, prepend=0)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All packed values of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _documents(column: pa.ChunkedArray) -> np.ndarray:
+    """The document ids of a column of packed differences."""
+    parts = [np.cumsum(np.frombuffer(part, np.int64)) for part in column.to_pylist()]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
 def _group_of(docs: np.ndarray, groups: int) -> np.ndarray:
@@ -92,12 +109,12 @@ def candidate_windows(docs: DataFrame, bitmap: np.ndarray, groups: int) -> DataF
         repeats = _repeats(keys, ids)
         open_keys = keys[~repeats]
         bucket = (open_keys % np.uint64(groups)).astype(np.int64)
-        rows = [(at, *parts) for at, parts in _dealt(bucket, open_keys, ids[~repeats], starts[~repeats])]
+        rows = [(at, *parts) for at, parts in _dealt(bucket, ids[~repeats], starts[~repeats], open_keys)]
         # Settled repeats carry no keys and go to buckets below zero.
         bucket = -1 - _group_of(ids[repeats], groups)
-        rows += [(at, b"", *parts) for at, parts in _dealt(bucket, ids[repeats], starts[repeats])]
+        rows += [(at, *parts, b"") for at, parts in _dealt(bucket, ids[repeats], starts[repeats])]
         kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
-        names = ["bucket", "keys", "docs", "starts"]
+        names = ["bucket", "docs", "starts", "keys"]
         for i in range(0, len(rows), 256):
             part = zip(*rows[i : i + 256])
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(part, kinds)], names=names)
@@ -127,8 +144,7 @@ def repeated_windows(dealt: DataFrame, groups: int) -> DataFrame:
     """Windows that start in a smaller document too, dealt out by document."""
 
     def resolve(table: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        keys, ids, starts = join("keys", np.uint64), join("docs", np.int64), join("starts", np.int32)
+        keys, ids, starts = _joined(table["keys"], np.uint64), _documents(table["docs"]), _joined(table["starts"], np.int32)
         again = _repeats(keys, ids) if len(keys) else np.ones(len(ids), bool)
         rows = [(at, *parts) for at, parts in _dealt(_group_of(ids[again], groups), ids[again], starts[again])]
         columns = zip(*rows) if rows else ([], [], [])
@@ -175,11 +191,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     hits = repeated_windows(candidate_windows(numbered, bitmap, groups), groups)
 
     def rebuild(texts: pa.Table, found: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.frombuffer(b"".join(found[name].to_pylist()), kind)
         ids = texts["doc_id"].to_numpy()
         whole = texts["text"].combine_chunks()
         whole = whole if isinstance(whole, pa.Array) else pa.concat_arrays(whole.chunks)
-        kept = list(_kept_words(whole, ids, join("docs", np.int64), join("starts", np.int32)))
+        kept = list(_kept_words(whole, ids, _documents(found["docs"]), _joined(found["starts"], np.int32)))
         n_words, n_removed, text = zip(*kept) if kept else ([], [], [])
         columns = [texts["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(text, pa.binary()).cast(pa.string())]
         return pa.table(columns, names=["doc_id", "n_words", "n_removed", "kept"])
