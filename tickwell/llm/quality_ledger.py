@@ -38,7 +38,7 @@ RULES = (
     Rule("few_words", lambda: F.col("n_words") < 10),
     Rule("repeated_passages", lambda: 100 * F.col("n_repeat_words") > 20 * F.col("n_words")),
     Rule("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
-    Rule("repeated_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
+    Rule("repeated_lines", lambda: 2 * F.col("n_dup_lines") > F.col("n_lines")),
     Rule("shouting", lambda: 5 * F.col("n_capitals") > 2 * F.col("word_chars")),
     Rule("insults", lambda: F.col("n_insults") >= 2),
 )
