@@ -118,8 +118,8 @@ def test_pivot_options(spark):
     assert (counts["M"]["blue's"], counts["M"]["red"], counts["L"]["red"]) == (1, 0, 0)
     loose = {r.size: r for r in reshape.pivot_values(df, "size", "color", ["blue's"], cmp="ilike").collect()}
     assert loose["M"]["blue's"] == 2
-    slugged = reshape.pivot_values(df, "size", "color", ["blue's"], slug_names=True, prefix="c_")
-    assert slugged.columns == ["size", "c_blues"]
+    named = reshape.pivot_values(df, "size", "color", ["red"], prefix="c_", suffix="_n")
+    assert named.columns == ["size", "c_red_n"]
 
 
 def test_unpivot_options(spark):

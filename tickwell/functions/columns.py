@@ -7,6 +7,7 @@ generation with no Python on the executors.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -81,16 +82,9 @@ def haversine_distance(
     return miles * F.lit(KM_PER_MILE) if unit == "km" else miles
 
 
-def _strip(url: Column, prefixes: Sequence[str]) -> Column:
-    for prefix in prefixes:
-        url = F.replace(url, F.lit(prefix), F.lit(""))
-    return url
-
-
 def url_host(url: str | Column) -> Column:
-    """Host of a URL, port included: schemes removed, then cut at the first '/' and '?'."""
-    s = _strip(_col(url), ["android-app://", "http://", "https://"])
-    return F.split_part(F.split_part(s, F.lit("/"), F.lit(1)), F.lit("?"), F.lit(1))
+    """Host of a URL, port included: what follows the scheme, up to the first '/' or '?'."""
+    return F.regexp_extract(F.regexp_replace(_col(url), r"android-app://|https?://", ""), r"^[^/?]*", 0)
 
 
 def url_path(url: str | Column) -> Column:
@@ -98,13 +92,11 @@ def url_path(url: str | Column) -> Column:
 
     With no '/' the path is '' when a '?' is present and the whole text otherwise.
     """
-    s = _strip(_col(url), ["http://", "https://"])
-    slash = F.instr(s, "/")
-    cut = F.coalesce(F.nullif(slash, F.lit(0)), F.instr(s, "?") - 1)
-    return F.split_part(F.right(s, F.length(s) - cut), F.lit("?"), F.lit(1))
+    rest = F.regexp_replace(_col(url), r"https?://", "")
+    path = F.regexp_extract(rest, r"^[^/]*/([^?]*)", 1)
+    return F.when(rest.contains("/"), path).when(rest.contains("?"), F.lit("")).otherwise(rest)
 
 
 def url_parameter(url: str | Column, name: str) -> Column:
     """Value after the first '<name>=' up to the next '&'; NULL when absent or empty."""
-    value = F.split_part(F.split_part(_col(url), F.lit(f"{name}="), F.lit(2)), F.lit("&"), F.lit(1))
-    return F.nullif(value, F.lit(""))
+    return F.nullif(F.regexp_extract(_col(url), f"{re.escape(name)}=([^&]*)", 1), F.lit(""))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwell.operators import indicators as ind
-from tickwell.operators.joins import broadcast_if_small
 from tickwell.operators.marts import with_log_returns
+from tickwell.session import new_run_dir
+from tickwell.sources.sinks import write_new_table
 
 FEATURE_NAMES = [
     "return_1d",
@@ -55,14 +56,15 @@ def attach_macro(features: DataFrame, macro_wide: DataFrame, keep=("vix_close",)
 def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
     """sector_return_1w: mean non-null 5-bar return of the date's bars of equal sector.
 
-    A window over (sector, date) on the rows the ticker windows produced: one
-    more shuffle of those rows and no recomputation of the upstream plan (an
-    aggregate joined back would re-run the scan, deduplication and ticker
-    windows in a second branch). A (sector, date) group holds at most one bar
-    per ticker trading that day, NULL sectors pooled into one group.
+    The mean is an aggregate with a map-side partial step, joined back on sector and
+    date; NULL sectors are one sector. ``features`` is read twice, so it should be a
+    stored table.
     """
-    w = Window.partitionBy("sector", "date")
-    return features.withColumn("sector_return_1w", F.avg(horizon_col).over(w))
+    means = features.groupBy(F.col("sector").alias("_sector"), F.col("date").alias("_date")).agg(
+        F.avg(horizon_col).alias("sector_return_1w")
+    )
+    same = F.col("sector").eqNullSafe(F.col("_sector")) & (F.col("date") == F.col("_date"))
+    return features.join(means, same, "left").drop("_sector", "_date")
 
 
 def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: DataFrame) -> DataFrame:
@@ -71,15 +73,12 @@ def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: D
     ``bars`` holds one bar per (ticker, date) (see marts.unique_bars). Returns,
     moving averages, volatility, volume ratio, Bollinger bands, RSI, MACD and the
     52-week-high ratio come from one window pipeline over the ticker ordering
-    (one shuffle by ticker); the sector mean is a window over (sector, date) on
-    the same rows. The ticker's sector and the day's VIX are dimension lookups,
-    broadcast after a size check, so no self-join reassembles the indicators.
+    (one shuffle by ticker). Their rows are written to the shared folder once, and
+    the sector mean and the day's VIX are small tables joined to them.
     Rows are the bars with a non-null 1-day return, the filter applied last so
     that every bar still feeds every frame.
     """
-    sectors = broadcast_if_small(ticker_sectors(staged_companies))
-    vix = broadcast_if_small(daily_vix(staged_macro))
-    x = bars.join(sectors, "ticker", "left")
+    x = bars.join(ticker_sectors(staged_companies), "ticker", "left")
     x = with_log_returns(x, (1, 5))
     x = ind.with_moving_averages(x, (5, 20, 50))
     x = ind.with_rolling_volatility(x, 20)
@@ -88,8 +87,9 @@ def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: D
     x = ind.with_rsi(x, 14)
     x = ind.with_macd(x, 12, 26, 9)
     x = ind.with_price_vs_high(x, 252)
+    x = write_new_table(x, f"{new_run_dir(bars.sparkSession, 'features')}/tickers")
     x = with_sector_return(x)
-    x = attach_macro(x, vix)
+    x = attach_macro(x, daily_vix(staged_macro))
     return x.filter(F.col("return_1d").isNotNull()).select("ticker", "date", *FEATURE_NAMES)
 
 

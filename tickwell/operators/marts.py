@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwell.operators.joins import broadcast_if_small
 from tickwell.operators.staging import COMPANY_COLUMNS, PRICE_COLUMNS
 
 RETURN_HORIZONS = (1, 5, 21)
@@ -25,10 +24,10 @@ def daily_prices(staged_prices: DataFrame, staged_companies: DataFrame) -> DataF
     """Every staged bar with its company's sector (left join on the staged ticker).
 
     A bar whose ticker has k company rows appears k times; one without any
-    appears once with a NULL sector. The company side is a dimension and is
-    broadcast after a size check, so the bars are never shuffled.
+    appears once with a NULL sector. Spark broadcasts the company side
+    when its size in bytes allows.
     """
-    sectors = broadcast_if_small(staged_companies.select("ticker", "sector"))
+    sectors = staged_companies.select("ticker", "sector")
     return staged_prices.join(sectors, "ticker", "left").select(*PRICE_COLUMNS, "sector")
 
 

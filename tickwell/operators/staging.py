@@ -58,6 +58,10 @@ def quarantine_price_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*PRICE_COLUMNS, reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+# A decimal number with an optional exponent; Spark's cast also reads suffixes such as 12.5d.
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def title_case(col: Column) -> Column:
     """First letter of every space-separated word upper case, the rest lower case."""
     return F.initcap(col)
@@ -69,13 +73,13 @@ def stage_companies(raw: DataFrame) -> DataFrame:
     market_cap must be whole-number text (surrounding spaces ignored) and pe_ratio
     any numeric text; anything else becomes NULL. Repeats stay.
     """
-    market_cap = F.trim(F.col("market_cap"))
+    market_cap, pe_ratio = F.trim(F.col("market_cap")), F.trim(F.col("pe_ratio"))
     return raw.filter(F.col("ticker").isNotNull()).select(
         normalize_ticker(F.col("ticker")).alias("ticker"),
         title_case(F.col("sector")).alias("sector"),
         title_case(F.col("industry")).alias("industry"),
         F.when(market_cap.rlike(r"^[+-]?[0-9]+$"), market_cap.try_cast("bigint")).alias("market_cap"),
-        F.col("pe_ratio").try_cast("double").alias("pe_ratio"),
+        F.when(pe_ratio.rlike(DECIMAL_TEXT), pe_ratio.try_cast("double")).alias("pe_ratio"),
         F.col("description"),
     )
 

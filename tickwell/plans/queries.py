@@ -419,9 +419,10 @@ def run_training_set_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_lookup_latest_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current moving average, RSI, volatility and VIX for every requested ticker."""
     view = retrieval.PRICE_FEATURES_VIEW
-    snapshot = retrieval.latest_rows(_feature_table(spark, tables_dir), view)
+    wanted = ["ma_5", "rsi_14", "volatility_20d", "vix_close"]
+    snapshot = retrieval.latest_rows(_feature_table(spark, tables_dir), view, wanted)
     keys = read_table(spark, tables_dir, "feature_requests")
-    return retrieval.lookup_latest(keys, view, snapshot, ["ma_5", "rsi_14", "volatility_20d", "vix_close"])
+    return retrieval.lookup_latest(keys, view, snapshot, wanted)
 
 
 # Weekday 21:00 runs of the snapshot materialization through 2024.

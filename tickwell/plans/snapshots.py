@@ -135,8 +135,8 @@ def materialize_due_runs(
         F.element_at(ends_arr, F.col("_k") + 1).cast("timestamp_ntz").alias(RUN_COLUMN),
         F.lit(attempt).alias(ATTEMPT_COLUMN),
     )
-    # One file per run partition: cluster the rows of a run before writing.
-    history = history.repartition(RUN_COLUMN)
+    # Bring the rows of a run together for few files, yet split a run too large for one task.
+    history = history.hint("rebalance", RUN_COLUMN)
     history.write.mode("append").partitionBy(RUN_COLUMN, ATTEMPT_COLUMN).parquet(store.history_path)
     log = spark.createDataFrame([(e, attempt) for e in due], RUN_LOG_SCHEMA)
     log.write.mode("append").parquet(store.log_path)

@@ -68,10 +68,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="tickwell-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickwell-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

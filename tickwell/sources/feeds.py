@@ -60,6 +60,12 @@ def normalize_price_feed(feed: DataFrame) -> DataFrame:
     )
 
 
+def is_json_object(body: Column) -> Column:
+    """Whether a text is one JSON object and nothing else."""
+    text = F.btrim(body, F.lit(" \t\r\n"))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & F.try_parse_json(text).isNotNull(), F.lit(False))
+
+
 def _company_schema() -> str:
     names = [*COMPANY_FIELDS, "Description", "Note", "Information"]
     return ", ".join(f"`{n}` STRING" for n in names)
@@ -73,7 +79,7 @@ def parse_company_payloads(payloads: DataFrame, body: str = "body") -> DataFrame
     the fields are the JSON text values, escapes decoded; description is the first
     500 characters of Description, '' when missing. Other rows carry NULLs.
     """
-    keys = F.json_object_keys(F.col(body))
+    keys = F.when(is_json_object(F.col(body)), F.json_object_keys(F.col(body)))
     parsed = F.from_json(F.col(body), _company_schema())
     staged = payloads.withColumns({"_keys": keys, "_p": parsed})
     status = (
@@ -102,7 +108,7 @@ def explode_macro_observations(payloads: DataFrame, body: str = "body") -> DataF
     payload_id, series_id, fetched_at, date_text, value_text.
     """
     schema = "observations ARRAY<STRUCT<date: STRING, value: STRING>>"
-    obs = payloads.select(
+    obs = payloads.filter(is_json_object(F.col(body))).select(
         "payload_id", "series_id", "fetched_at", F.explode(F.from_json(F.col(body), schema)["observations"]).alias("o")
     )
     return obs.select(

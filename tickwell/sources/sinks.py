@@ -34,7 +34,7 @@ def replace_table(
     """
     spark = df.sparkSession
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    version = f"{path.rstrip('/')}/_v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = f"{path.rstrip('/')}/v{stamp:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
