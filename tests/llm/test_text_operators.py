@@ -123,6 +123,15 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_unmerged_bucket_members_are_all_compared(spark):
+    members = spark.createDataFrame([(i, 0, 7) for i in range(1, 7)] + [(1, 1, 9), (2, 1, 9)], "doc_id long, band int, key long")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "node long, component long")
+    sizes = {1: 40, 2: 40, 3: 36, 4: 40, 5: 44, 6: 400}
+    sets = spark.createDataFrame([(i, bytearray(n)) for i, n in sizes.items()], "doc_id long, shingles binary")
+    got = {tuple(row) for row in near_duplicates._unmerged_pairs(members, labels, sets).collect()}
+    assert got == {(1, 4), (2, 4), (3, 4), (1, 5), (2, 5), (3, 5), (4, 5)}
+
+
 def test_contamination(spark, docs, nothing):
     texts = made_up_texts()
     items = [(1, texts[41]), (2, "one"), (2, "one"), (3, None), (4, "..."), (5, " ".join(words_of(texts[8])[:7])), (None, texts[9])]

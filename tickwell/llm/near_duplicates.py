@@ -124,13 +124,39 @@ def _led(members: DataFrame, order: Column) -> DataFrame:
     return members.join(leaders, ["band", "key"]).filter("doc_id != b").select(F.col("doc_id").alias("a"), "b")
 
 
+def _with_classes(rows: DataFrame, column: str, labels: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the class of the document in ``column``; one without links is a class of its own."""
+    named = labels.select(F.col("node").alias(column), F.col("component").alias("_class"))
+    return rows.join(named, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
+
+
+def _unmerged_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """All (a, b) pairs that share a bucket but no class and are close enough in size to be similar.
+
+    One side of such a pair lies outside the largest class of the bucket, so only those strays are
+    joined to the bucket's members: a bucket that is one class, or nearly so, gives few pairs or none.
+    """
+    sizes = sets.select("doc_id", F.length("shingles").alias("size"))
+    named = saved(_with_classes(members.join(sizes, "doc_id"), "doc_id", labels, "class"), "classed_members")
+    counts = named.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("band", "key")
+    split = counts.agg(F.max_by("class", "n").alias("largest"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
+    unmerged = named.join(split.drop("classes"), ["band", "key"])
+    strays = unmerged.filter("class != largest").drop("largest")
+    others = named.toDF("other", *[f"other_{name}" for name in named.columns[1:]])
+    near = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
+    same_bucket = (F.col("band") == F.col("other_band")) & (F.col("key") == F.col("other_key"))
+    pairs = strays.join(others, same_bucket & (F.col("class") != F.col("other_class")) & near)
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id) per document: near duplicates share the smallest doc_id of their class.
 
     Equal texts form one class and take part with one representative. A bucket's members are
-    compared with its smallest document first; those still in different classes are then compared
-    with two members drawn anew in each bucket, so that no pair list grows with the square of a
-    bucket. A document without words is a class of its own; without a doc_id, its class is NULL.
+    compared with its smallest document first, then, where classes still differ, with two members
+    drawn anew in each bucket. That merges large groups in few comparisons; every pair of a bucket
+    that is still in different classes is compared last. A document without words is a class of its
+    own; without a doc_id, its class is NULL.
     """
     signed = saved(signed_documents(docs), "signatures")
     texts = signed.filter("bands is not null and doc_id is not null").groupBy("digest")
@@ -145,11 +171,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     labels = connected_components(links)
     drawn = [_led(members, F.xxhash64("doc_id", "band", F.lit(i))) for i in (1, 2)]
     more = drawn[0].union(drawn[1]).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in ("a", "b"):
-        named = labels.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
-        more = more.join(named, side, "left")
-    apart = more.filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b")
-    labels = connected_components(links.union(similar_pairs(apart, sets)))
+    more = _with_classes(_with_classes(more, "a", labels, "class_a"), "b", labels, "class_b")
+    found = saved(similar_pairs(more.filter("class_a != class_b").select("a", "b"), sets), "drawn_links")
+    if not found.isEmpty():
+        links = links.union(found)
+        labels = connected_components(links)
+    found = saved(similar_pairs(_unmerged_pairs(members, labels, sets), sets), "last_links")
+    if not found.isEmpty():
+        labels = connected_components(links.union(found))
 
     classes = texts.join(labels, texts["doc_id"] == labels["node"], "left").select(
         "digest", F.coalesce("component", "doc_id").alias("class_id")
