@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import marts, quality, reports, reshape, retrieval, staging
+from tickwell.operators import analysis, direction, marts, quality, reports, reshape, retrieval, staging
 from tickwell.plans import ingest, jobs, snapshots
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
@@ -497,3 +497,38 @@ def run_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_company_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed company responses that ingestion sets aside: payload_id and reason."""
     return upsert.company_quarantine(read_table(spark, tables_dir, "company_payloads"))
+
+
+# Analyses
+
+
+def run_weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily bars rolled up to weeks, with the return from week to week."""
+    return analysis.weekly_bars(_models(spark, tables_dir).bars)
+
+
+def run_ticker_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly volatility, market beta and deepest fall from a peak of every ticker."""
+    return analysis.ticker_risk(run_log_returns(spark, tables_dir))
+
+
+def run_backtest_macd_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth per ticker from following the MACD signal, against always holding."""
+    return analysis.macd_backtest(_models(spark, tables_dir).price_features)
+
+
+def run_company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of a company's facts in the landed responses, with the times it held."""
+    return analysis.company_history(feeds.parse_company_payloads(read_table(spark, tables_dir, "company_payloads")))
+
+
+def run_prices_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request the newest bar that had landed by its time, with the values known then."""
+    feed = feeds.normalize_price_feed(read_table(spark, tables_dir, "price_feed"))
+    return analysis.prices_as_known(read_table(spark, tables_dir, "feature_requests"), feed)
+
+
+def run_train_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save a model of the next return's direction, and score the later days with it."""
+    model_path = f"{new_run_dir(spark, 'models')}/direction"
+    return direction.score_later_days(_feature_table(spark, tables_dir), retrieval.SERVED_FEATURES, model_path)
