@@ -214,3 +214,13 @@ def test_report_entries_with_a_where_filter(spark, people):
     ]
     got = {r.test: (r.failures, r.status) for r in quality.quality_report(entries).collect()}
     assert got == {"all": (1, "error"), "grp_x": (0, "pass"), "tolerated": (1, "pass")}
+
+
+def test_ranks_are_consecutive_without_exchange_reuse(spark):
+    df = spark.range(300_000).select(F.xxhash64("id").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ranks = reshape.column_values(df, "v").agg(F.min("rank"), F.max("rank"), F.count_distinct("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(ranks) == (1, 300_000, 300_000)
