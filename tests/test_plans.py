@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tickwell.operators.features import ticker_features
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
 
@@ -18,13 +19,14 @@ def plan_text(df) -> str:
 
 def test_feature_plan_has_one_price_scan_and_no_python(spark, data_root):
     models = Models(RawTables.load(spark, f"{data_root}/sf0.001"))
-    plan = plan_text(models.price_features)
-    assert plan.count("stock_prices.parquet") == 1, "the indicators must not be reassembled by self-joins"
+    by_ticker = plan_text(ticker_features(models.bars, models.stg_companies))
+    assert by_ticker.count("stock_prices.parquet") == 1, "the indicators must not be reassembled by self-joins"
+    joined = plan_text(models.price_features)
+    assert "stock_prices.parquet" not in joined, "the written ticker features must be read, not computed again"
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert banned not in plan
-    # One shuffle for deduplication, one for the ticker windows, one for the sector-date window,
-    # plus the two small dimension aggregates that are broadcast.
-    assert plan.count("Exchange hashpartitioning") <= 5
+        assert banned not in by_ticker + joined
+    # Deduplication, the ticker windows, the sector means, and the two small dimension aggregates.
+    assert (by_ticker + joined).count("Exchange hashpartitioning") <= 5
 
 
 def test_staging_filters_reach_the_scan(spark, data_root):

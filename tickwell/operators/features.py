@@ -67,6 +67,19 @@ def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> D
     return features.join(means, same, "left").drop("_sector", "_date")
 
 
+def ticker_features(bars: DataFrame, staged_companies: DataFrame) -> DataFrame:
+    """The bars with their sector and all features that come from the ticker's own bars: one window pipeline."""
+    x = bars.join(ticker_sectors(staged_companies), "ticker", "left")
+    x = with_log_returns(x, (1, 5))
+    x = ind.with_moving_averages(x, (5, 20, 50))
+    x = ind.with_rolling_volatility(x, 20)
+    x = ind.with_volume_ratio(x, 20)
+    x = ind.with_bollinger_bands(x, 20, 2.0)
+    x = ind.with_rsi(x, 14)
+    x = ind.with_macd(x, 12, 26, 9)
+    return ind.with_price_vs_high(x, 252)
+
+
 def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: DataFrame) -> DataFrame:
     """Per ticker and trading day: the fourteen features of the feature table.
 
@@ -78,15 +91,7 @@ def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: D
     Rows are the bars with a non-null 1-day return, the filter applied last so
     that every bar still feeds every frame.
     """
-    x = bars.join(ticker_sectors(staged_companies), "ticker", "left")
-    x = with_log_returns(x, (1, 5))
-    x = ind.with_moving_averages(x, (5, 20, 50))
-    x = ind.with_rolling_volatility(x, 20)
-    x = ind.with_volume_ratio(x, 20)
-    x = ind.with_bollinger_bands(x, 20, 2.0)
-    x = ind.with_rsi(x, 14)
-    x = ind.with_macd(x, 12, 26, 9)
-    x = ind.with_price_vs_high(x, 252)
+    x = ticker_features(bars, staged_companies)
     x = write_new_table(x, f"{new_run_dir(bars.sparkSession, 'features')}/tickers")
     x = with_sector_return(x)
     x = attach_macro(x, daily_vix(staged_macro))
