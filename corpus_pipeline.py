@@ -15,14 +15,15 @@ from tickwell.llm.contamination import drop_contaminated
 from tickwell.llm.near_duplicates import drop_near_duplicates
 from tickwell.llm.packing import pack_documents
 from tickwell.llm.pseudonyms import pseudonymize_documents
-from tickwell.llm.quality_ledger import keep_passing
+from tickwell.llm.quality_ledger import keep_passing, learn_insults
 from tickwell.llm.tables import saved
 from tickwell.sources.raw import table_path
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the current rule policy rejects."""
-    return keep_passing(docs)
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return keep_passing(docs, insults=learn_insults(docs, labels))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

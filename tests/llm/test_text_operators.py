@@ -64,6 +64,18 @@ def test_quality_measures(docs, nothing):
     assert quality_ledger.keep_passing(nothing).count() == 0
 
 
+def test_insults_are_learned_in_every_language(spark):
+    # Made-up texts; "blödkopf" and "dreckskerl" stand for insults that no list names.
+    plain = "das ist ein ganz normaler satz über das wetter in der stadt nummer"
+    texts = [f"{plain} {i}" for i in range(8)] + [f"{plain} {i}, du Blödkopf! DRECKSKERL." for i in range(8, 12)]
+    rows = [(i, text, int(i >= 8)) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned = quality_ledger.learn_insults(docs.drop("toxic"), docs.filter("doc_id < 11").select("doc_id", "toxic"))
+    assert set(learned) - set(quality_ledger.INSULTS) == {"blödkopf", "dreckskerl", "du"}
+    kept = quality_ledger.keep_passing(docs, insults=learned).collect()
+    assert sorted(row["doc_id"] for row in kept) == list(range(8))
+
+
 def test_ablations_count_documents_only_one_rule_rejects(spark):
     book = spark.createDataFrame([(0,), (1,), (3,), (2,), (2,)], "failures long")
     got = {(r["policy"], r["rule"]): (r["failed"], r["rejected_alone"]) for r in quality_ledger.ablations(book).collect()}

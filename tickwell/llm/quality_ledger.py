@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from tickwell.llm.columns import count_characters, repeated_window_words, split_words, text_lines, word_windows
 from tickwell.sources.raw import table_path
 
-# Common English insults; pass another list for other languages or needs.
+# Common English insults; learn_insults adds the words of other languages from labelled documents.
 INSULTS = (
     "clown", "disgusting", "dumb", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "ugly", "worthless",
 )
+# A word is an insult if at least so many toxic documents hold it, and so many for each other document that does.
+TOXIC_DOCUMENTS, TOXIC_PER_OTHER = 3, 4
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults",
@@ -50,13 +52,36 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
+def bare_words(text: Column) -> Column:
+    """The lower-case runs of letters and digits of a text."""
+    return F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", -1)
+
+
+def learn_insults(docs: DataFrame, labels: DataFrame, text: str = "text") -> tuple[str, ...]:
+    """INSULTS and the words typical of toxic documents, whatever their language.
+
+    ``labels`` has (doc_id, toxic), toxic being 1 or 0; documents without a label are ignored.
+    Labels are sent to the texts as two bits a document, 64 documents a row, so that no text is shuffled.
+    """
+    block, bit = F.shiftright(F.col("doc_id").cast("long"), 6), F.expr("shiftleft(1L, cast(pmod(doc_id, 64) as int))")
+    marked = lambda toxic: F.coalesce(F.bit_or(F.when(F.col("toxic") == toxic, bit)), F.lit(0).cast("long"))
+    blocks = labels.groupBy(block.alias("_block")).agg(marked(1).alias("_toxic"), marked(0).alias("_other"))
+    placed = docs.select(block.alias("_block"), bit.alias("_bit"), F.col(text).alias("_text")).join(F.broadcast(blocks), "_block")
+    is_toxic, is_other = (F.col(name).bitwiseAND(F.col("_bit")) != 0 for name in ("_toxic", "_other"))
+    labelled = placed.filter(is_toxic | is_other).select(is_toxic.alias("toxic"), "_text")
+    held = labelled.select("toxic", F.explode(F.array_distinct(bare_words(F.col("_text")))).alias("word"))
+    counts = held.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other"))
+    typical = (F.col("toxic") >= TOXIC_DOCUMENTS) & (F.col("toxic") >= TOXIC_PER_OTHER * F.col("other")) & (F.col("word") != "")
+    return tuple(sorted({*INSULTS, *(row["word"] for row in counts.filter(typical).select("word").collect())}))
+
+
 def measure(docs: DataFrame, text: str = "text", insults: Sequence[str] = INSULTS) -> DataFrame:
     """``docs`` with the columns of MEASURES, all bigint and 0 for a NULL text.
 
-    ``n_insults`` counts the distinct spellings found. Existing columns of those names are replaced.
+    ``n_insults`` counts the distinct listed words found, in any case. Existing columns of those names are replaced.
     """
     body = F.col(text)
-    spellings = [form + mark for word in insults for form in (word, word.capitalize(), word.upper()) for mark in ("", *".,!?")]
+    insulting = F.array_distinct(F.filter(bare_words(body), lambda word: word.isin(*insults)))
     listed = docs.withColumns({"_words": split_words(body), "_lines": text_lines(body)})
     listed = listed.withColumn("_windows", word_windows(F.col("_words"), 5))
     return listed.withColumns(
@@ -68,7 +93,7 @@ def measure(docs: DataFrame, text: str = "text", insults: Sequence[str] = INSULT
             "n_repeat_words": repeated_window_words(F.col("_windows"), 5),
             "n_lines": F.size("_lines").cast("long"),
             "n_capitals": count_characters(body, r"[\p{Lu}]"),
-            "n_insults": F.size(F.array_intersect("_words", F.array(*map(F.lit, spellings)))).cast("long"),
+            "n_insults": F.coalesce(F.array_size(insulting), F.lit(0)).cast("long"),
         }
     ).drop("_words", "_lines", "_windows")
 
@@ -120,15 +145,16 @@ def ablations(
     return rows.groupBy("policy", "rule").agg(F.sum(failed).alias("failed"), F.sum(alone).alias("rejected_alone"))
 
 
-def keep_passing(docs: DataFrame, policy: str = "v1") -> DataFrame:
+def keep_passing(docs: DataFrame, policy: str = "v1", insults: Sequence[str] = INSULTS) -> DataFrame:
     """The documents that pass a policy, with their own columns; a NULL text has no words and fails ``few_words``."""
     names = docs.columns
     boxed = docs.select(F.struct(*[docs[name] for name in names]).alias("row"), docs["text"].alias("text"))
-    return ledger(measure(boxed)).filter(passes(policy)).select("row.*")
+    return ledger(measure(boxed, insults=insults)).filter(passes(policy)).select("row.*")
 
 
 def run_quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rule ledger of every document, with the verdicts of the base policy and the current one."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    book = ledger(measure(docs)).drop("text")
+    insults = learn_insults(docs, spark.read.parquet(table_path(tables_dir, "labels")))
+    book = ledger(measure(docs, insults=insults)).drop("text")
     return book.withColumns({"base_failed": ~passes("base"), "kept": passes("v1")})
