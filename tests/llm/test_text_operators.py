@@ -97,6 +97,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (sum(card[::2]) + sum(sum(divmod(2 * d, 10)) for d in card[1::2])) % 10 == 0
 
 
+def test_cards_beside_short_numbers(spark):
+    # Test card numbers with made-up neighbours.
+    grouped, other, long = "4111 1111 1111 1111", "3782 822463 10005", "4111111111111111"
+    forms = ["{} 12/27", "{} 123", "{}-12/27", "12 {}", "2027 {} 12", "{} 555-123-4567", "{}"]
+    rows = [(i, form.format(card), form, card) for i, (form, card) in enumerate(itertools.product(forms, (grouped, other, long)))]
+    rows.append((len(rows), "6304 0000 0000 0000 000", "{}", "6304 0000 0000 0000 000"))
+    got = pseudonyms.pseudonymize_documents(spark.createDataFrame(rows, "i int, text string, form string, card string")).collect()
+    alone = {row["card"]: row["text"] for row in got if row["form"] == "{}"}
+    assert all(card != text for card, text in alone.items())
+    for row in got:
+        if "555" in row["form"]:
+            assert row["text"].startswith(alone[row["card"]] + " ")
+        else:
+            assert row["text"] == row["form"].format(alone[row["card"]])
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 

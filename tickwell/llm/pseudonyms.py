@@ -18,7 +18,13 @@ from tickwell.sources.raw import table_path
 
 # Each form is anchored so that a search never restarts inside a run it has rejected.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
-CARD = r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])"
+# An unbroken card number or one in the usual groups, 4-4-4-4 or 4-6-5. A short number after it may be its end or
+# its neighbour, which the check digit decides. Other groupings count where no usual one starts among them.
+USUAL_CARD = r"(?:\d{13,19}|(?:[3-6]\d|2[2-7])\d{2}(?:[ -]\d{4}[ -]\d{4}[ -]\d{4}|[ -]\d{6}[ -]\d{5}))(?!\d)"
+CARD = (
+    rf"(?<![\d.-])(?:{USUAL_CARD}(?:[ -]\d{{1,3}}(?![ ./-]?\d))?"
+    rf"|(?!(?:\d{{1,12}}[ -]){{1,6}}{USUAL_CARD})\d(?:[ -]?\d){{12,18}})(?![\d-])"
+)
 PHONE = r"(?<![\d.-])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
@@ -88,12 +94,22 @@ def refill(value: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    def renumber(digits: Column) -> Column:
-        payload = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        other = let(permute_digits(payload, key, "card"), lambda p: F.concat(p, luhn_check_digit(p)))
-        return F.when(luhn_check_digit(payload) == F.right(digits, F.lit(1)), refill(value, other)).otherwise(value)
+    """The card number changes; a short number beside it stays."""
+    payload = lambda digits: F.substring(digits, F.lit(1), F.length(digits) - 1)
+    valid = lambda digits: (F.length(digits) >= 13) & (luhn_check_digit(payload(digits)) == F.right(digits, F.lit(1)))
 
-    return let(digits_of(value), renumber)
+    def renumber(both: Column) -> Column:
+        digits = both["digits"]
+        card = F.when(valid(both["usual"]), both["usual"]).when((F.length(digits) <= 19) & valid(digits), digits)
+
+        def replaced(card: Column) -> Column:
+            other = let(permute_digits(payload(card), key, "card"), lambda p: F.concat(p, luhn_check_digit(p)))
+            return F.when(card.isNull(), value).otherwise(refill(value, F.concat(other, F.substring(digits, F.length(card) + 1, F.length(digits)))))
+
+        return let(card, replaced)
+
+    usual = digits_of(F.regexp_extract(value, f"^{USUAL_CARD}", 0))
+    return let(F.struct(digits_of(value).alias("digits"), usual.alias("usual")), renumber)
 
 
 def _phone(value: Column, key: str) -> Column:
