@@ -151,6 +151,19 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def test_long_words_do_not_hide_near_duplicates(spark):
+    rng = random.Random(3)
+    rows = []
+    for pair in range(60):
+        words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(60)]
+        for side in (0, 1):
+            words[30] = "".join(rng.choices("0123456789abcdef", k=10_000))  # such as an embedded image
+            rows.append((2 * pair + side, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.SIMILARITY < 51 / 61  # the similarity of each pair
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()} == {i: i - i % 2 for i in range(120)}
+
+
 def test_unmerged_bucket_members_are_all_compared(spark):
     members = spark.createDataFrame([(i, 0, 7) for i in range(1, 7)] + [(1, 1, 9), (2, 1, 9)], "doc_id long, band int, key long")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "node long, component long")

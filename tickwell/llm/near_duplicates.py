@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash.
 
-A document's 5-word shingles, weighted by their length, start one Poisson process each.
+A document's 5-word shingles, longer ones weighing slightly more, start one Poisson process each.
 Every arrival falls on one of the signature's registers, which keeps its earliest arrival;
 a shingle stops once its next arrival is later than all registers. Two documents agree in
-a register with the probability Jaccard similarity of their shingles. Documents that agree
+a register with the weighted Jaccard similarity of their shingles. Documents that agree
 in a band of registers are compared exactly, and links of 0.8 or more make the classes.
 """
 
@@ -25,16 +25,24 @@ from tickwell.sources.raw import table_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A pair at the threshold shares none of 20 bands of 3 registers once in a million.
-BANDS, BAND_REGISTERS = 20, 3
+# The longest shingle weighs less than this, the shortest more than 1. A pair at the threshold then has a weighted
+# similarity of at least 0.8 / (0.8 + 0.2 * 1.25) = 0.76 and shares none of 24 bands of 3 registers once in a million.
+HEAVIEST = 1.25
+BANDS, BAND_REGISTERS = 24, 3
 REGISTERS = BANDS * BAND_REGISTERS
 
 
+def shingle_weights(size: np.ndarray) -> np.ndarray:
+    """Weights between 1 and HEAVIEST that grow with the length, so that no single long word decides a signature."""
+    return 1 + (HEAVIEST - 1) * size / (size + 32)
+
+
 def shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text index and length in bytes of all shingles; a text of fewer than five words is one shingle."""
+    """Hash, text index and length in bytes, white space left out, of all shingles; a text of fewer than five words is one shingle."""
     whole = np.flatnonzero(whole_windows(words, SHINGLE))
     keys, owner = window_keys(words.key, SHINGLE)[whole], words.owner()[whole]
-    size = words.end[whole + SHINGLE - 1] - words.start[whole]
+    written = np.concatenate([[0], np.cumsum(words.end - words.start)])
+    size = written[whole + SHINGLE] - written[whole]
     few = np.flatnonzero((words.counts() > 0) & (words.counts() < SHINGLE))
     own = np.array([window_keys(words.key[words.first[i] : words.first[i + 1]], words.counts()[i])[0] for i in few], np.uint64)
     return np.concatenate([keys, own]), np.concatenate([owner, few]), np.concatenate([size, np.full(len(few), 1)])
@@ -69,7 +77,7 @@ def signed_documents(docs: DataFrame) -> DataFrame:
             for start, stop in text_slices(batch.column(2)):
                 words = find_words(batch.column(2).slice(start, stop - start))
                 keys, owner, size = shingles(words)
-                registers = signatures(keys, owner, np.sqrt(size), stop - start).reshape(-1, BANDS, BAND_REGISTERS)
+                registers = signatures(keys, owner, shingle_weights(size), stop - start).reshape(-1, BANDS, BAND_REGISTERS)
                 band = registers[:, :, 0]
                 for i in range(1, BAND_REGISTERS):
                     band = mix(band * np.uint64(5) + registers[:, :, i])
