@@ -97,6 +97,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (sum(card[::2]) + sum(sum(divmod(2 * d, 10)) for d in card[1::2])) % 10 == 0
 
 
+def test_phones_and_dates_of_several_countries(spark):
+    # Made-up numbers.
+    phones = ["555 123 4567", "+1 555 123 4567", "+14155552671", "+49 30 12345678", "+33 1 23 45 67 89", "01 23 45 67 89", "030 12345678"]
+    dates = ["31.12.1990", "12/31/1990", "31/12/1990", "1.5.1990"]
+    days = [f"{day}/{month}/1990" for month in range(1, 13) for day in range(1, 29)]
+    values = [*phones, *dates, "31.02.1990", *days]
+    rows = [(i, f"on {value}, then") for i, value in enumerate(values)]
+    got = [r["text"][3:-6] for r in pseudonyms.pseudonymize_documents(spark.createDataFrame(rows, "i int, text string")).orderBy("i").collect()]
+    new = dict(zip(values, got))
+    for value in phones:
+        assert new[value] != value and re.sub(r"\d", "9", new[value]) == re.sub(r"\d", "9", value)
+    assert [new[p][:3] for p in phones[1:5]] == ["+1 ", "+1" + new[phones[2]][2], "+49", "+33"]
+    for value in dates:
+        assert new[value] != value and re.sub(r"\d+", "9", new[value]) == re.sub(r"\d+", "9", value)
+    assert int(new["12/31/1990"][:2]) <= 12 < int(new["31/12/1990"][:2])
+    assert new["31.02.1990"] == "31.02.1990"
+    assert len({new[day] for day in days}) == len(days)
+
+
 def test_cards_beside_short_numbers(spark):
     # Test card numbers with made-up neighbours.
     grouped, other, long = "4111 1111 1111 1111", "3782 822463 10005", "4111111111111111"

@@ -25,13 +25,23 @@ CARD = (
     rf"(?<![\d.-])(?:{USUAL_CARD}(?:[ -]\d{{1,3}}(?![ ./-]?\d))?"
     rf"|(?!(?:\d{{1,12}}[ -]){{1,6}}{USUAL_CARD})\d(?:[ -]?\d){{12,18}})(?![\d-])"
 )
-PHONE = r"(?<![\d.-])\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+_DIGIT = r"(?:[ .-]?\(?\d\)?)"
+# North American numbers, which must not take the first group of a card number; international ones, of known length
+# where the country has one; French and German ones with their leading zero.
+PHONE = (
+    r"(?<![\d.-])(?:\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ -]\d{4}[ -]\d{4})"
+    rf"|\+1{_DIGIT}{{10}}|\+3[34]{_DIGIT}{{9}}|\+{COUNTRY}{_DIGIT}{{6,12}}"
+    r"|0[1-9](?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{6,8})(?!\d)"
+)
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
+# Day and month in either order, then the year.
+WRITTEN_DATE = r"(?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![\d/-]|\.\d)"
 # A cloud access key, or the value after a word that announces a secret.
 CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=(?i:password|passwd|secret|token|api_key)[ ]{0,1}[=:][ ]{0,1}[\"']{0,1})[A-Za-z0-9+/_-]{8,128}"
-ANY = "|".join((EMAIL, CREDENTIAL, DATE, SOCIAL, ADDRESS, PHONE, CARD))
+ANY = "|".join((EMAIL, CREDENTIAL, DATE, WRITTEN_DATE, SOCIAL, ADDRESS, PHONE, CARD))
 
 FIRST_DAY = "1900-01-01"
 # 270 * 271 days: dates from 1900-01-01 to 2100-05-03 map onto each other.
@@ -113,12 +123,14 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The last ten digits change; a country code stays."""
+    """The national number changes; a country code or leading zero stays."""
 
     def renumber(digits: Column) -> Column:
-        local = F.right(digits, F.lit(10))
-        country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-        return refill(value, F.concat(country, permute_digits(local, key, "phone")))
+        abroad = F.regexp_extract(digits, f"^{COUNTRY}", 0)
+        before_ten = F.substring(digits, F.lit(1), F.length(digits) - 10)
+        country = F.when(value.startswith("+"), abroad).when(value.startswith("0"), F.lit("0")).otherwise(before_ten)
+        local = lambda start: F.substring(digits, F.length(start) + 1, F.length(digits))
+        return let(country, lambda start: refill(value, F.concat(start, permute_digits(local(start), key, "phone"))))
 
     return let(digits_of(value), renumber)
 
@@ -134,14 +146,65 @@ def _address(value: Column, key: str) -> Column:
     return let(F.split(value, r"\."), renumber)
 
 
+def _day_number(iso: Column) -> Column:
+    """Days since FIRST_DAY; NULL where there is no such date."""
+    return F.datediff(F.try_to_timestamp(iso, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+
+
+def _date_at(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
+def _move_day(day: Column, key: str) -> Column:
+    size, other = DAY_FACTORS
+    moved = feistel(F.floor(day / other), day % other, F.lit(size), F.lit(other), key, "date")
+    return let(moved, lambda p: p["left"] * other + p["right"])
+
+
+def _in_range(day: Column) -> Column:
+    return day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1)
+
+
 def _date(value: Column, key: str) -> Column:
-    def renumber(day: Column) -> Column:
-        size, other = DAY_FACTORS
-        moved = feistel(F.floor(day / other), day % other, F.lit(size), F.lit(other), key, "date")
-        shifted = let(moved, lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["left"] * other + p["right"]).cast("int")))
-        return F.when(day.between(0, size * other - 1), shifted.cast("string")).otherwise(value)
+    return let(_day_number(value), lambda day: F.when(_in_range(day), _date_at(_move_day(day, key)).cast("string")).otherwise(value))
+
+
+def _written_date(value: Column, key: str) -> Column:
+    """Dots put the day first, other marks the month, unless only the other order is a date.
+
+    Dates in the other order have a day above 12. They are moved until they have one again, so
+    that the new text reads in the same order and different dates stay different.
+    """
+    two = lambda number: F.lpad(number, 2, "0")
+
+    def renumber(parts: Column) -> Column:
+        day_first = _day_number(F.concat_ws("-", parts[2], two(parts[1]), two(parts[0])))
+        month_first = _day_number(F.concat_ws("-", parts[2], two(parts[0]), two(parts[1])))
+        dots = value.contains(".")
+        usual, other = F.when(dots, day_first).otherwise(month_first), F.when(dots, month_first).otherwise(day_first)
+        start = F.struct(F.coalesce(usual, other).cast("long").alias("day"), usual.isNotNull().alias("usual"))
+
+        def moved(read: Column) -> Column:
+            def step(at: Column, _: Column) -> Column:
+                done = lambda day: read["usual"] | (F.dayofmonth(_date_at(day)) > 12)
+                return F.when(at["done"], at).otherwise(let(_move_day(at["day"], key), lambda day: F.struct(day.alias("day"), done(day).alias("done"))))
+
+            first = F.struct(read["day"].alias("day"), F.lit(False).alias("done"))
+            date = _date_at(F.aggregate(F.sequence(F.lit(1), F.lit(64)), first, step)["day"])
+            short = (F.length(parts[0]) == 1) | (F.length(parts[1]) == 1)
+
+            def written(date: Column) -> Column:
+                number = lambda n: F.when(short, n.cast("string")).otherwise(two(n.cast("string")))
+                day, month = number(F.dayofmonth(date)), number(F.month(date))
+                mark = F.substring(value, F.length(parts[0]) + 1, F.lit(1))
+                leads = read["usual"] == dots
+                return F.concat(F.when(leads, day).otherwise(month), mark, F.when(leads, month).otherwise(day), mark, F.year(date).cast("string"))
+
+            return F.when(_in_range(read["day"]), let(date, written)).otherwise(value)
+
+        return let(start, moved)
 
-    return let(F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date")), renumber)
+    return let(F.split(value, "[./-]"), renumber)
 
 
 def _digest(value: Column, key: str, label: str) -> Column:
@@ -162,6 +225,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), email)
         .when(whole(DATE), F.coalesce(_date(value, key), value))
+        .when(whole(WRITTEN_DATE), F.coalesce(_written_date(value, key), value))
         .when(whole(SOCIAL), refill(value, permute_digits(digits_of(value), key, "social")))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(PHONE), _phone(value, key))
