@@ -219,7 +219,6 @@ def test_contamination(spark, docs, nothing):
 def test_packing_round_trip(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     vocabulary = f"{folder}/byte_bpe_50k.tiktoken"
     pieces = packing.pack_documents(docs, vocabulary).collect()
     for i, text in enumerate(made_up_texts()):
@@ -242,8 +241,9 @@ def test_packing_round_trip(docs, nothing):
 def test_word_by_word_encoding_equals_whole_texts():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(1)
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    encoder = packing.WordEncoder(packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken"))
+    vocabulary = f"{folder}/byte_bpe_50k.tiktoken"
+    encoder = packing.WordEncoder(packing.read_ranks(vocabulary), packing.read_added_tokens(vocabulary))
+    assert encoder.ids("a <|endoftext|> b").tolist().count(50256) == 1
     parts = [" ", "  ", "\n", "\t", "\xa0", "a", "The", "'s", "'", "12", ".", "!!", "é", "中", "<|endoftext|>", "\r\n"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randint(0, 12)))

@@ -11,6 +11,7 @@ groups so that the attention work of the groups is even.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -52,16 +53,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file if line.strip())}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The tokens that the tokenizer file beside a vocabulary file adds to it, such as ``<|endoftext|>``."""
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class WordEncoder(dict):
     """Token ids of texts, as bytes of 32-bit integers, keeping the ids of words met before.
 
     No token spans the start of a single space between words, so the words of a text,
-    each with the space before it, can be encoded one by one.
+    each with the space before it, can be encoded one by one. Texts that hold an added
+    token are encoded whole, and each such token gets its own id.
     """
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
+    def __init__(self, ranks: dict[bytes, int], added: dict[str, int]) -> None:
         super().__init__()
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.added = tuple(added)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -74,7 +83,9 @@ class WordEncoder(dict):
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of a text and the end token."""
-        if "  " in text or text.endswith(" "):  # a run of white space is split by what follows it
+        if any(token in text for token in self.added):
+            found = array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        elif "  " in text or text.endswith(" "):  # a run of white space is split by what follows it
             found = self.encode(text)
         else:
             first, *words = text.split(" ")
@@ -200,15 +211,16 @@ class _Packer:
 def pack_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     """One row per piece of a document's tokens: where it starts, its length and its place in a sequence.
 
-    ``vocabulary`` is a byte-level rank file, read on the driver. A NULL text counts as
+    ``vocabulary`` is a byte-level rank file with its tokenizer file beside it, both read on the driver. A NULL text counts as
     empty and keeps its end token; repeated rows are packed each for itself. Sequence
     ids depend on the order of rows in the input's partitions, so the input should be
     a stored table, whose partitions read the same again when a task is repeated.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
+    added = read_added_tokens(vocabulary)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = _Packer(WordEncoder(ranks.value), TaskContext.get().partitionId())
+        packer = _Packer(WordEncoder(ranks.value, added), TaskContext.get().partitionId())
         held = 0
         for batch in batches:
             for start, stop in text_slices(batch.column(1)):
