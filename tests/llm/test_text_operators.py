@@ -183,13 +183,24 @@ def test_long_words_do_not_hide_near_duplicates(spark):
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.duplicate_classes(docs).collect()} == {i: i - i % 2 for i in range(120)}
 
 
-def test_unmerged_bucket_members_are_all_compared(spark):
-    members = spark.createDataFrame([(i, 0, 7) for i in range(1, 7)] + [(1, 1, 9), (2, 1, 9)], "doc_id long, band int, key long")
-    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "node long, component long")
-    sizes = {1: 40, 2: 40, 3: 36, 4: 40, 5: 44, 6: 400}
-    sets = spark.createDataFrame([(i, bytearray(n)) for i, n in sizes.items()], "doc_id long, shingles binary")
-    got = {tuple(row) for row in near_duplicates._unmerged_pairs(members, labels, sets).collect()}
-    assert got == {(1, 4), (2, 4), (3, 4), (1, 5), (2, 5), (3, 5), (4, 5)}
+def test_no_link_is_lost_in_buckets_with_several_classes(spark):
+    # Copies of one text with up to six words changed, most of them too different to be linked.
+    rng = random.Random(8)
+    sets = {}
+    for i in range(150):
+        words = list(range(60 + i % 3))
+        for at in rng.sample(range(60), rng.randint(0, 6)):
+            words[at] = rng.randint(100, 130)
+        sets[i] = {hash(tuple(words[j : j + 5])) % 2**31 for j in range(len(words) - 4)}
+    classes = {i: i % 40 for i in sets}
+    packed = [(i, bytearray(b"".join(key.to_bytes(4, "little") for key in sorted(keys)))) for i, keys in sets.items()]
+    members = spark.createDataFrame([(i, 0, 7) for i in sets] + [(1, 1, 9), (2, 1, 9)], "doc_id long, band int, key long")
+    labels = spark.createDataFrame(list(classes.items()), "node long, component long")
+    pairs = near_duplicates._unmerged_pairs(members, labels, spark.createDataFrame(packed, "doc_id long, shingles binary"))
+    got = {tuple(row) for row in pairs.collect()}
+    apart = [pair for pair in itertools.combinations(sets, 2) if classes[pair[0]] != classes[pair[1]]]
+    links = {(a, b) for a, b in apart if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert links and links <= got and len(got) < len(apart) / 2
 
 
 def test_contamination(spark, docs, nothing):

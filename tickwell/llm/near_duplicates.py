@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -25,6 +25,7 @@ from tickwell.sources.raw import table_path
 
 SHINGLE = 5
 SIMILARITY = 0.8
+ROUNDING = 1e-6  # so that no whole number is missed by a fraction
 # The longest shingle weighs less than this, the shortest more than 1. A pair at the threshold then has a weighted
 # similarity of at least 0.8 / (0.8 + 0.2 * 1.25) = 0.76 and shares none of 24 bands of 3 registers once in a million.
 HEAVIEST = 1.25
@@ -138,22 +139,55 @@ def _with_classes(rows: DataFrame, column: str, labels: DataFrame, name: str) ->
     return rows.join(named, column, "left").withColumn(name, F.coalesce("_class", column)).drop("_class")
 
 
+def shingle_rows(sets: DataFrame) -> DataFrame:
+    """(doc_id, class, size, shingle): one row per shingle of each set, with the number of the set's shingles."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in text_slices(batch.column(2)):
+                ids, classes, packed = batch.slice(start, stop - start).columns
+                parts = [np.frombuffer(part, np.int32) for part in packed.to_pylist()]
+                size = np.array([len(part) for part in parts], np.int32)
+                row = pa.array(np.repeat(np.arange(len(parts)), size))
+                columns = [ids.take(row), classes.take(row), pa.array(size).take(row), pa.array(np.concatenate(parts))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "class", "size", "shingle"])
+
+    return sets.select("doc_id", "class", "shingles").mapInArrow(spread, "doc_id long, class long, size int, shingle int")
+
+
+def _rare_shingles(rows: DataFrame) -> DataFrame:
+    """The shingles by which each set can be found, with ``place``, their rank in the set from the rarest on.
+
+    Two sets of similarity 0.8 or more share a shingle among the rarest fifth (and one) of each: were all of these
+    missing in the other set, too few would be left in common. Shingles of one class alone are ranked and then left out.
+    """
+    spread = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("class").alias("low"), F.max("class").alias("high"))
+    held = rows.join(spread.filter("sets > 1"), "shingle")
+    own = Window.partitionBy("doc_id")
+    lonely = F.col("size") - F.count(F.lit(1)).over(own)  # shingles no other set has come first
+    placed = held.withColumn("place", lonely + F.row_number().over(own.orderBy("sets", "shingle")) - 1)
+    near_enough = F.col("size") - F.col("place") >= SIMILARITY * F.col("size") - ROUNDING
+    return placed.filter(near_enough & (F.col("low") != F.col("high"))).select("shingle", "doc_id", "class", "size", "place")
+
+
 def _unmerged_pairs(members: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """All (a, b) pairs that share a bucket but no class and are close enough in size to be similar.
+    """All (a, b) pairs in different classes that can be similar, among the documents whose bucket holds several classes.
 
-    One side of such a pair lies outside the largest class of the bucket, so only those strays are
-    joined to the bucket's members: a bucket that is one class, or nearly so, gives few pairs or none.
+    A bucket may hold thousands of copies of one text that differ too much to be linked. They are therefore not
+    paired by bucket but by the rare shingles they share, which are few unless two documents are nearly similar.
+    Of each shingle only the documents outside its largest class look for partners.
     """
-    sizes = sets.select("doc_id", F.length("shingles").alias("size"))
-    named = saved(_with_classes(members.join(sizes, "doc_id"), "doc_id", labels, "class"), "classed_members")
-    counts = named.groupBy("band", "key", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("band", "key")
-    split = counts.agg(F.max_by("class", "n").alias("largest"), F.count(F.lit(1)).alias("classes")).filter("classes > 1")
-    unmerged = named.join(split.drop("classes"), ["band", "key"])
-    strays = unmerged.filter("class != largest").drop("largest")
-    others = named.toDF("other", *[f"other_{name}" for name in named.columns[1:]])
-    near = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
-    same_bucket = (F.col("band") == F.col("other_band")) & (F.col("key") == F.col("other_key"))
-    pairs = strays.join(others, same_bucket & (F.col("class") != F.col("other_class")) & near)
+    classed = _with_classes(members, "doc_id", labels, "class")
+    split = classed.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low != high")
+    unmerged = classed.join(split, ["band", "key"]).select("doc_id", "class").distinct()
+    found = saved(_rare_shingles(saved(shingle_rows(sets.join(unmerged, "doc_id")), "shingle_rows")), "rare_shingles")
+    counts = found.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+    strays = found.join(counts.agg(F.max_by("class", "n").alias("largest")), "shingle").filter("class != largest").drop("largest")
+    others = found.toDF("other_shingle", "other", "other_class", "other_size", "other_place")
+    most_common = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size"))
+    apart = (F.col("class") != F.col("other_class")) & (most_common >= needed - ROUNDING)
+    pairs = strays.join(others, (F.col("shingle") == F.col("other_shingle")) & apart)
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
@@ -162,8 +196,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Equal texts form one class and take part with one representative. A bucket's members are
     compared with its smallest document first, then, where classes still differ, with two members
-    drawn anew in each bucket. That merges large groups in few comparisons; every pair of a bucket
-    that is still in different classes is compared last. A document without words is a class of its
+    drawn anew in each bucket. That merges large groups in few comparisons. Where a bucket still holds
+    several classes, all pairs that share a rare shingle are compared last, so that no link is lost. A document without words is a class of its
     own; without a doc_id, its class is NULL.
     """
     signed = saved(signed_documents(docs), "signatures")
