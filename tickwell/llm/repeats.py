@@ -43,9 +43,10 @@ def shared_names(docs: DataFrame) -> DataFrame:
             for start, stop in text_slices(batch.column(1)):
                 words = find_words(batch.column(1).slice(start, stop - start))
                 names, known = _names(words)
+                owner = words.owner()[: len(names)]
                 known &= whole_windows(words, WINDOW)
-                known[1:] &= (names[1:] != names[:-1]) | (words.owner()[1 : len(names)] != words.owner()[: len(names) - 1])
-                doc = ids[start:stop][words.owner()[: len(names)][known]]
+                known[1:] &= (names[1:] != names[:-1]) | (owner[1:] != owner[:-1])
+                doc = ids[start:stop][owner[known]]
                 order = np.lexsort((doc, names[known]))
                 found, doc = names[known][order], doc[order]
                 first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])[: len(found)])
@@ -91,6 +92,13 @@ def _documents(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
 
 
+def _prime_from(number: int) -> int:
+    """The first prime from ``number`` on. Ids with a common factor still spread over so many groups."""
+    while any(number % factor == 0 for factor in range(2, int(number**0.5) + 1)):
+        number += 1
+    return number
+
+
 def _group_of(docs: np.ndarray, groups: int) -> np.ndarray:
     return docs % groups
 
@@ -166,6 +174,7 @@ def _kept_words(texts: pa.Array, ids: np.ndarray, hit_docs: np.ndarray, hit_star
             first, last = words.first[i - start], words.first[i - start + 1]
             edges = np.zeros(last - first + 1, np.int32)
             starts = np.unique(hit_starts[low[i] : high[i]])
+            starts = starts[starts + WINDOW <= last - first]  # longer texts may share the doc_id
             np.add.at(edges, starts, 1)
             np.subtract.at(edges, starts + WINDOW, 1)
             kept = np.flatnonzero(np.cumsum(edges[:-1]) == 0) + first
@@ -182,11 +191,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) per document; ``kept`` is the remaining words joined by spaces.
 
     A NULL text has no words. Rows without a doc_id have no place in the order and keep
-    all their words; rows that repeat a doc_id count as one document.
+    all their words. Rows that repeat a doc_id count as one document: each loses the words at
+    the places where any of them repeats an earlier one.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     numbered = rows.filter("doc_id is not null")
-    groups = max(200, rows.count() // DOCUMENTS_PER_GROUP)
+    groups = _prime_from(max(200, rows.count() // DOCUMENTS_PER_GROUP))
     bitmap = hash_bitmap(shared_names(numbered), "name", BITMAP_BITS)
     hits = repeated_windows(candidate_windows(numbered, bitmap, groups), groups)
 
