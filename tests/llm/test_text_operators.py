@@ -154,6 +154,16 @@ def test_repeat_removal(docs, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeat_removal_of_short_texts_and_repeated_ids(spark):
+    long = " ".join(f"word{i}" for i in range(40))
+    rows = [(2, long), (2, "five words and no more"), (1, long), (1, "other"), (4, "a b c d e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_words"], r["n_removed"], r["kept"]) for r in repeats.remove_repeats(docs.coalesce(1)).collect())
+    assert got == [(1, 1, 0, "other"), (1, 40, 0, long), (2, 5, 0, rows[1][1]), (2, 40, 40, ""), (4, 5, 0, "a b c d e")]
+    for row in rows[3:]:
+        assert repeats.remove_repeats(spark.createDataFrame([row], "doc_id long, text string")).first()["kept"] == row[1]
+
+
 def test_near_duplicate_classes(docs, nothing):
     sets = {}
     for i, text in enumerate(made_up_texts()):
@@ -283,6 +293,34 @@ def test_cross_parsing_counts_longest_matches():
     assert parser.predict(pa.array(["...", None, "zyz"]))[0] == ["und", "und", "y"]
 
 
+def test_ten_languages_with_large_alphabets():
+    # Made-up sentences; Chinese, Japanese and Korean have more letters than all others together.
+    import pyarrow as pa
+
+    sentences = {
+        "de": "der Hund läuft schnell über die Straße und sucht seinen Ball", "en": "the dog runs quickly across the street and looks for its ball",
+        "fr": "le chien court vite dans la rue et cherche sa balle", "es": "el perro corre rápido por la calle y busca su pelota",
+        "ru": "собака быстро бежит по улице и ищет свой мяч", "el": "ο σκύλος τρέχει γρήγορα στον δρόμο και ψάχνει την μπάλα του",
+        "ar": "يركض الكلب بسرعة في الشارع ويبحث عن كرته", "zh": "那只狗在街上快速奔跑寻找它的球然后回家吃饭睡觉",
+        "ja": "犬は通りを速く走ってボールを探していますそれから家に帰ります", "ko": "개가 거리를 빠르게 달리며 공을 찾고 그리고 집에 갑니다",
+    }
+    filler = {"zh": range(0x4E00, 0x5A00), "ja": range(0x5A00, 0x6600), "ko": range(0xAC00, 0xB800)}
+    parser = language.CrossParser({lang: ["".join(map(chr, filler.get(lang, ()))), text] for lang, text in sentences.items()})
+    parts = [text[len(text) // 3 :] for text in sentences.values()]
+    assert parser.predict(pa.array(parts))[0] == sorted(sentences, key=list(sentences).index)
+
+
+def test_languages_of_short_and_of_long_texts_are_learned(spark):
+    rows = [(i, "kurze Sätze", "de") for i in range(5)] + [(9, "several words of English prose " * 2000, "en"), (10, None, "fr"), (11, "", "fr"), (12, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    parser = language.train(docs)
+    assert parser.languages == ["de", "en"]
+    got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(docs, parser).collect()}
+    assert [got[i] for i in (0, 9, 10, 11)] == ["de", "en", "und", "und"]
+    nothing = language.train(docs.limit(0))
+    assert {r["lang_pred"] for r in language.identify_languages(docs, nothing).collect()} == {"und"}
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_root):
     tables = f"{data_root}/sf0.01"
     documents = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}

@@ -3,7 +3,8 @@
 For each language a suffix automaton holds every substring of a training text. A text
 is parsed against it greedily: each phrase is the longest match from where the last
 phrase ended. A text needs few phrases against its own language and many against others,
-so the language with the fewest phrases wins.
+so the language with the fewest phrases wins. Letters are matched as UTF-8 bytes, which
+keeps the automata small for scripts with thousands of letters too.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ from tickwell.llm.words import text_bytes, text_slices
 from tickwell.sources.raw import table_path
 
 UNDETERMINED = "und"
-# Bounds of the training sample of each language: documents, and letters of the joined texts.
-SAMPLE_DOCUMENTS = 80
-SAMPLE_LETTERS = 60_000
-SAMPLE_TEXT_CHARACTERS = (200, 20_000)
-# Texts are parsed in pieces of so many characters, all at once; a cut adds at most one phrase.
+# Bounds of the training sample of each language: documents, characters of each, and bytes of them all.
+SAMPLE_DOCUMENTS = 600
+SAMPLE_CHARACTERS = 1000
+SAMPLE_BYTES = 60_000
+# Texts are parsed in pieces of so many bytes, all at once; a cut adds at most one phrase.
 PIECE = 256
-GAP, RARE, FIRST_LETTER = 0, 1, 2  # symbols: between words, a letter not seen in training, the rest
+GAP, UNSEEN, FIRST_SEEN = 0, 1, 2  # symbols: between words, a byte not in the language's sample, the rest
 
 
 def _letter_table() -> np.ndarray:
@@ -55,6 +56,11 @@ def letters(raw: bytes) -> np.ndarray:
     return known
 
 
+def letter_bytes(found: np.ndarray) -> np.ndarray:
+    """The letters of ``letters`` in UTF-8, one zero byte for each other character."""
+    return np.frombuffer(found.tobytes().decode("utf-16-le").encode(), np.uint8)
+
+
 def automaton(symbols: list[int], width: int) -> np.ndarray:
     """The suffix automaton of a symbol string as a flat table for greedy parsing.
 
@@ -99,46 +105,49 @@ def automaton(symbols: list[int], width: int) -> np.ndarray:
 
 
 class CrossParser:
-    """Automata of all languages over a common alphabet."""
+    """One automaton per language, each over the bytes of its own sample."""
 
     def __init__(self, samples: dict[str, list[str]]) -> None:
-        texts = {lang: letters(" ".join(docs).encode()) for lang, docs in sorted(samples.items())}
-        texts = {lang: text[(text > 0) | (np.roll(text, 1) > 0)][:SAMPLE_LETTERS] for lang, text in texts.items()}
-        seen = np.unique(np.concatenate([np.zeros(1, np.uint16), *texts.values()]))[1:]
-        self.symbols = np.full(0x10000, RARE, np.uint8)
-        self.symbols[0] = GAP
-        self.symbols[seen[:250]] = np.arange(len(seen[:250])) + FIRST_LETTER
-        self.width = len(seen[:250]) + FIRST_LETTER + 1
-        self.languages = list(texts)
-        self.tables = [automaton(self.symbols[text].tolist(), self.width) for text in texts.values()]
+        self.languages = sorted(samples)
+        self.symbols, self.tables = [], []
+        for lang in self.languages:
+            text = letter_bytes(letters(" ".join(samples[lang]).encode()))
+            text = text[(text > 0) | (np.roll(text, 1) > 0)][:SAMPLE_BYTES]
+            seen = np.unique(text[text > 0])
+            symbols = np.full(257, UNSEEN, np.int32)
+            symbols[0] = GAP
+            symbols[seen] = np.arange(len(seen)) + FIRST_SEEN
+            symbols[256] = len(seen) + FIRST_SEEN  # pads pieces
+            self.symbols.append(symbols)
+            self.tables.append(automaton(symbols[text].tolist(), len(seen) + FIRST_SEEN + 1))
 
     def phrases(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Letters per text, and phrases per text and language."""
         raw, bounds = text_bytes(texts)
-        starts_character = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
-        bounds = starts_character[bounds]
+        bounds = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[bounds]  # in characters
         found = letters(raw.tobytes())
         counts = np.concatenate([[0], np.cumsum(found > 0)])
+        n_letters = counts[bounds[1:]] - counts[bounds[:-1]]
+        written = letter_bytes(found)
+        bounds = np.append(np.flatnonzero((written & 0xC0) != 0x80), len(written))[bounds]
         pieces = -(-np.diff(bounds) // PIECE)
         owner = np.repeat(np.arange(len(texts)), pieces)
         order = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = bounds[:-1][owner] + order * PIECE
-        at = begin + np.arange(PIECE)[:, None]
-        padded = np.concatenate([self.symbols[found], [self.width - 1]]).astype(np.int32)
-        steps = padded[np.where(at < bounds[1:][owner], at, len(found))]
+        at = bounds[:-1][owner] + order * PIECE + np.arange(PIECE)[:, None]
+        steps = np.append(written.astype(np.int16), 256)[np.where(at < bounds[1:][owner], at, len(written))]
         total = np.zeros((len(texts), len(self.languages)), np.int64)
-        for i, table in enumerate(self.tables):
+        for i, (own, table) in enumerate(zip(self.symbols, self.tables)):
             state = np.zeros(len(owner), np.int32)
             cuts = np.zeros(len(owner), np.int32)
-            for place, symbols in enumerate(steps):
+            for place, symbols in enumerate(own[steps]):
                 state += symbols
                 state = table[state]
                 broken = state >> 31
-                if place:  # before the first character there is no phrase to end
+                if place:  # before the first byte there is no phrase to end
                     cuts -= broken
                 state ^= broken
             total[:, i] = np.bincount(owner, cuts + 1, len(texts))
-        return counts[bounds[1:]] - counts[bounds[:-1]], total
+        return n_letters, total
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """The language of each text, and by what share it needs fewer phrases than the next one."""
@@ -153,12 +162,11 @@ class CrossParser:
 
 
 def train(labelled: DataFrame) -> CrossParser:
-    """Automata from (doc_id, text, lang) rows: a bounded sample of whole documents per language."""
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.select("doc_id", "text", "lang").filter(
-        F.col("lang").isNotNull() & F.length("text").between(*SAMPLE_TEXT_CHARACTERS)
-    )
-    rows = usable.withColumn("rank", F.row_number().over(by_hash)).filter(F.col("rank") <= SAMPLE_DOCUMENTS).collect()
+    """Automata from (doc_id, text, lang) rows: for each language a bounded sample of documents of any length."""
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.col("text") != ""))
+    cut = usable.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+    rows = cut.withColumn("rank", F.row_number().over(by_hash)).filter(F.col("rank") <= SAMPLE_DOCUMENTS).collect()
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda row: (row["lang"], row["rank"])):
         samples.setdefault(row["lang"], []).append(row["text"])
