@@ -22,6 +22,8 @@ INSULTS = (
 )
 # A word is an insult if at least so many toxic documents hold it, and so many for each other document that does.
 TOXIC_DOCUMENTS, TOXIC_PER_OTHER = 3, 4
+# Words are learned from at most so many labelled documents, which bounds the list at any size of the corpus.
+LABELLED_DOCUMENTS = 20_000
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_insults",
@@ -61,8 +63,10 @@ def learn_insults(docs: DataFrame, labels: DataFrame, text: str = "text") -> tup
     """INSULTS and the words typical of toxic documents, whatever their language.
 
     ``labels`` has (doc_id, toxic), toxic being 1 or 0; documents without a label are ignored.
-    Labels are sent to the texts as two bits a document, 64 documents a row, so that no text is shuffled.
+    At most LABELLED_DOCUMENTS labels, drawn by hash, are used. They are sent to the texts as two bits a
+    document, 64 documents a row, so that no text is shuffled.
     """
+    labels = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELLED_DOCUMENTS)
     block, bit = F.shiftright(F.col("doc_id").cast("long"), 6), F.expr("shiftleft(1L, cast(pmod(doc_id, 64) as int))")
     marked = lambda toxic: F.coalesce(F.bit_or(F.when(F.col("toxic") == toxic, bit)), F.lit(0).cast("long"))
     blocks = labels.groupBy(block.alias("_block")).agg(marked(1).alias("_toxic"), marked(0).alias("_other"))
