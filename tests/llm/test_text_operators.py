@@ -132,6 +132,29 @@ def test_cards_beside_short_numbers(spark):
             assert row["text"] == row["form"].format(alone[row["card"]])
 
 
+def test_accounts_addresses_and_keys(spark):
+    # Example account numbers of several countries, documentation addresses and made-up names.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "ES91 2100 0418 4502 0005 1332", "FR14 2004 1010 0505 0001 3M02 606"]
+    others = ["josé.núñez@exämple.com", "2001:db8:0:1:1:1:1:1", "fe80::1ff:fe23:4567:890a", "612 345 678", "612 34 56 78"]
+    untouched = ["DE88 3704 0044 0532 0130 00", "version 1.2.3.4", "v1.2.3.4", "add::bad", "12:34:56", "std::vector<int>"]
+    rows = [(i, f"to {value} NOW") for i, value in enumerate([*ibans, *others, *untouched])]
+    docs = spark.createDataFrame(rows, "i int, text string")
+    texts = lambda key: [r["text"][3:-4] for r in pseudonyms.pseudonymize_documents(docs, key).orderBy("i").collect()]
+    got = texts("one")
+    for old, new in zip(ibans, got):
+        letters = lambda text: re.sub(r"\d", "9", text)
+        assert old != new and letters(old) == letters(new)
+        compact = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    assert all(old != new for old, new in zip(others, got[len(ibans) :]))
+    assert got[-len(untouched) :] == untouched
+    assert got == texts("one") and got[0] != texts("two")[0]
+    assert texts(None)[0] != texts(None)[0]
+    spark.conf.set(pseudonyms.KEY_SETTING, "one")
+    assert texts(None) == got
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_digit_permutation_is_one_to_one(spark):
     from pyspark.sql import functions as F
 

@@ -1,15 +1,21 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, IP addresses, social security numbers and dates are
+Card and bank account numbers, phone numbers, IP addresses, social security numbers and dates are
 found, validated, and permuted within their own format by a keyed Feistel network:
 a card number becomes another valid card number, a date another date. The mapping
 is one-to-one under a key, so equal values stay equal across documents and different
-values stay different. E-mail addresses and credentials, which have no numeric
-domain, get keyed digests in their own alphabet. Only built-in column functions run.
+values stay different. E-mail addresses, IPv6 addresses and credentials, which have no small
+numeric domain, get keyed digests in their own alphabet. Only built-in column functions run.
+
+Whoever knows the key can undo the permutations, so it is never part of the code: jobs take
+it from the Spark setting ``spark.tickwell.pseudonym.key``. Without one, each run draws its
+own, and pseudonyms of different runs cannot be linked.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +23,12 @@ from tickwell.llm.columns import let
 from tickwell.sources.raw import table_path
 
 # Each form is anchored so that a search never restarts inside a run it has rejected.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}"
+# Country, check digits and an account in groups of four; only the first group may be all letters.
+IBAN = (
+    r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}[ ]?[A-Z0-9]{4}(?:[ ]?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+    r"(?:[ ]?(?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+)
 # An unbroken card number or one in the usual groups, 4-4-4-4 or 4-6-5. A short number after it may be its end or
 # its neighbour, which the check digit decides. Other groupings count where no usual one starts among them.
 USUAL_CARD = r"(?:\d{13,19}|(?:[3-6]\d|2[2-7])\d{2}(?:[ -]\d{4}[ -]\d{4}[ -]\d{4}|[ -]\d{6}[ -]\d{5}))(?!\d)"
@@ -28,20 +39,27 @@ CARD = (
 COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
 _DIGIT = r"(?:[ .-]?\(?\d\)?)"
 # North American numbers, which must not take the first group of a card number; international ones, of known length
-# where the country has one; French and German ones with their leading zero.
+# where the country has one; French and German ones with their leading zero; Spanish ones of nine digits.
 PHONE = (
     r"(?<![\d.-])(?:\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![ -]\d{4}[ -]\d{4})"
     rf"|\+1{_DIGIT}{{10}}|\+3[34]{_DIGIT}{{9}}|\+{COUNTRY}{_DIGIT}{{6,12}}"
-    r"|0[1-9](?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{6,8})(?!\d)"
+    r"|0[1-9](?:[ .-]\d{2}){4}|0\d{2,4}[ /]\d{6,8}|[679]\d{2}(?: \d{3} \d{3}|(?: \d{2}){3})(?! \d))(?!\d)"
+)
+ADDRESS = r"(?<![\d.])(?<!(?i:version|release|v)[ ]{0,1})\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
+# Eight groups, or fewer around one double colon; a digit tells them from names such as abc::def.
+ADDRESS_V6 = (
+    r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])"
 )
-ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 # Day and month in either order, then the year.
 WRITTEN_DATE = r"(?<![\d./-])\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4}(?![\d/-]|\.\d)"
 # A cloud access key, or the value after a word that announces a secret.
 CREDENTIAL = r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<=(?i:password|passwd|secret|token|api_key)[ ]{0,1}[=:][ ]{0,1}[\"']{0,1})[A-Za-z0-9+/_-]{8,128}"
-ANY = "|".join((EMAIL, CREDENTIAL, DATE, WRITTEN_DATE, SOCIAL, ADDRESS, PHONE, CARD))
+ANY = "|".join((EMAIL, CREDENTIAL, IBAN, ADDRESS_V6, DATE, WRITTEN_DATE, SOCIAL, ADDRESS, PHONE, CARD))
+
+KEY_SETTING = "spark.tickwell.pseudonym.key"
 
 FIRST_DAY = "1900-01-01"
 # 270 * 271 days: dates from 1900-01-01 to 2100-05-03 map onto each other.
@@ -122,6 +140,38 @@ def _card(value: Column, key: str) -> Column:
     return let(F.struct(digits_of(value).alias("digits"), usual.alias("usual")), renumber)
 
 
+def _remainder_97(characters: Column) -> Column:
+    """A string of digits and letters (A is 10, Z is 35) as a number, modulo 97."""
+
+    def step(rest: Column, character: Column) -> Column:
+        number = F.instr(F.lit("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"), character) - 1
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(F.split(characters, ""), F.lit(0), step)
+
+
+def _bank_account(value: Column, key: str) -> Column:
+    """The last 18 digits of the account change and the check digits with them; a short group beside it stays."""
+    compact = lambda iban: F.replace(iban, F.lit(" "), F.lit(""))
+    country, account = lambda iban: F.left(iban, F.lit(2)), lambda iban: F.substring(iban, F.lit(5), F.length(iban))
+    valid = lambda iban: _remainder_97(F.concat(account(iban), F.left(iban, F.lit(4)))) == 1
+
+    def renumber(found: Column) -> Column:
+        iban = compact(found)
+        digits = digits_of(account(iban))
+        moved = F.greatest(F.length(digits) - 18, F.lit(0))
+        changed = F.concat(F.left(digits, moved), permute_digits(F.substring(digits, moved + 1, F.length(digits)), key, "account"))
+
+        def checked(other: Column) -> Column:
+            check = 98 - _remainder_97(F.concat(refill(account(iban), other), country(iban), F.lit("00")))
+            return F.concat(refill(found, F.concat(F.lpad(check.cast("string"), 2, "0"), other)), F.substring(value, F.length(found) + 1, F.length(value)))
+
+        return F.when(found.isNull(), value).otherwise(let(changed, checked))
+
+    shorter = F.regexp_replace(value, "[ ][A-Z0-9]{1,3}$", "")
+    return let(F.when(valid(compact(value)), value).when(valid(compact(shorter)), shorter), renumber)
+
+
 def _phone(value: Column, key: str) -> Column:
     """The national number changes; a country code or leading zero stays."""
 
@@ -218,12 +268,20 @@ def _credential(value: Column, key: str) -> Column:
     return F.when(value.startswith("AKIA"), cloud).otherwise(F.substring(long_enough, F.lit(1), F.length(value)))
 
 
+def _address_v6(value: Column, key: str) -> Column:
+    """An address in the range kept for documentation."""
+    groups = F.regexp_replace(F.substring(_digest(F.lower(value), key, "address"), 1, 24), "(....)(?=.)", "$1:")
+    return F.concat(F.lit("2001:db8:"), groups)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one found value; a value that fails its form's validation stays."""
     whole = lambda form: value.rlike(f"^(?:{form})$")
     email = F.concat(F.substring(_digest(F.lower(value), key, "email"), 1, 12), F.lit("@example.invalid"))
     return (
         F.when(value.contains("@"), email)
+        .when(whole(IBAN), _bank_account(value, key))
+        .when(whole(ADDRESS_V6), _address_v6(value, key))
         .when(whole(DATE), F.coalesce(_date(value, key), value))
         .when(whole(WRITTEN_DATE), F.coalesce(_written_date(value, key), value))
         .when(whole(SOCIAL), refill(value, permute_digits(digits_of(value), key, "social")))
@@ -248,13 +306,18 @@ def pseudonymize(text: Column, key: str) -> Column:
     return F.when(worth_a_search, let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), rebuilt)).otherwise(text)
 
 
-def pseudonymize_documents(docs: DataFrame, key: str = "tickwell", text: str = "text") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key of the session's settings, or a new random one."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def pseudonymize_documents(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
     """``docs`` with pseudonyms in its text column; all other columns and rows stay as they are."""
-    return docs.withColumn(text, pseudonymize(F.col(text), key))
+    return docs.withColumn(text, pseudonymize(F.col(text), key or pseudonym_key(docs.sparkSession)))
 
 
 def run_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and whether its text changed."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    both = docs.withColumn("new_text", pseudonymize(F.col("text"), "tickwell"))
+    both = docs.withColumn("new_text", pseudonymize(F.col("text"), pseudonym_key(spark)))
     return both.select("doc_id", F.col("new_text").alias("text"), (~F.col("text").eqNullSafe(F.col("new_text"))).alias("changed"))
