@@ -282,6 +282,26 @@ def test_packing_round_trip(docs, nothing):
     assert packing.pack_documents(nothing, vocabulary).count() == 0
 
 
+def test_each_tier_is_packed_into_windows_of_its_length():
+    rng = random.Random(2)
+    pieces = [(int(2 ** rng.uniform(5, 8 if doc % 10 else 11)), doc, 0) for doc in range(3000)]
+    lengths = {}
+    for tiers in [(256, 512, 1024, 2048), (2048,), (64, 2048)]:
+        windows = list(packing.fill_windows(pieces, tiers))
+        sizes = collections.Counter(sum(length for length, _, _ in window) for window in windows)
+        lengths[tiers] = sizes
+        assert sum(count for size, count in sizes.items() if size not in tiers) <= 11  # the last one's rest
+        parts = collections.defaultdict(list)
+        for length, doc, start in itertools.chain(*windows):
+            parts[doc].append((start, length))
+        for length, doc, _ in pieces:  # every token once
+            ends = list(itertools.accumulate(part for _, part in sorted(parts[doc])))
+            assert [start for start, _ in sorted(parts[doc])] == [0, *ends[:-1]] and ends[-1] == length
+    assert lengths[256, 512, 1024, 2048][256] > 100 and lengths[256, 512, 1024, 2048][2048] > 30
+    assert set(lengths[64, 2048]) >= {64, 2048} and lengths[2048,][2048] > lengths[64, 2048][2048]
+    assert list(packing.fill_windows([])) == []
+
+
 def test_word_by_word_encoding_equals_whole_texts():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(1)
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")

@@ -2,10 +2,10 @@
 
 Every task packs its own documents, so no tokens are shuffled. A document first fills
 whole windows of the longest length. What is left of it is routed to the tier of the
-shortest context length that holds it. The tiers are then packed from the longest down:
-each long piece opens a window, and its gap is filled from the shorter tiers, largest fit
-first, the last piece being cut when that saves padding. Sequences are dealt to step
-groups so that the attention work of the groups is even.
+shortest context length that holds it. Each tier is then packed into windows of its own
+length, from the longest down: a piece opens a window, and its gap is filled from the
+shorter tiers, largest fit first, the last piece being cut when that saves padding.
+Sequences are dealt to step groups so that the attention work of the groups is even.
 """
 
 from __future__ import annotations
@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwell.llm.words import text_slices
 from tickwell.sources.raw import table_path
 
-LONGEST = 2048
+# Context lengths to pack for: powers of two, so that full windows need no padding.
 TIERS = (256, 512, 1024, 2048)
+LONGEST = TIERS[-1]
 STEP_SEQUENCES = 16
 END_OF_TEXT = 1
 # How the vocabulary's byte-level encoding splits a text before merging.
@@ -93,11 +94,12 @@ class WordEncoder(dict):
         return np.frombuffer(found + END_OF_TEXT.to_bytes(4, "little"), "<u4")
 
 
-def fill_windows(pieces: list[Piece], size: int = LONGEST, tiers: tuple[int, ...] = TIERS) -> Iterator[list[Piece]]:
-    """Windows of exactly ``size`` tokens, then fewer than ``size`` tokens in windows of powers of two.
+def fill_windows(pieces: list[Piece], tiers: tuple[int, ...] = TIERS) -> Iterator[list[Piece]]:
+    """Full windows of the tiers' context lengths, and last a window's worth of tokens in windows of powers of two.
 
-    ``pieces`` are at most ``size`` long. Each piece waits in the tier of the shortest
-    context length that holds it; all of its tokens end up in exactly one window.
+    Each piece waits in the tier of the shortest context length that holds it, and none is longer
+    than the last one. Gaps are filled with whole shorter pieces while one fits; then the shortest
+    piece left is cut. All tokens end up in exactly one window.
     """
     waiting: list[list[Piece]] = [[] for _ in tiers]
     for piece in pieces:
@@ -112,27 +114,23 @@ def fill_windows(pieces: list[Piece], size: int = LONGEST, tiers: tuple[int, ...
                 return tier.pop(at - 1)
         return None
 
-    def shortest() -> Piece | None:
-        return next((tier.pop(0) for tier in waiting if tier), None)
-
-    while True:
-        window, room = [], size
-        while room:
-            piece = largest(room)
-            if piece is None:
-                piece = shortest()
-                if piece is None:
-                    break
-                length, doc, start = piece
+    def cut(room: int) -> Piece | None:
+        for tier in waiting:
+            if tier:
+                length, doc, start = tier.pop(0)
                 rest = (length - room, doc, start + room)
                 insort(waiting[bisect_left(tiers, rest[0])], rest)
-                piece = (room, doc, start)
-            window.append(piece)
-            room -= piece[0]
-        if room:
-            yield from power_of_two_windows(window)
-            return
-        yield window
+                return room, doc, start
+        return None
+
+    for size, tier in zip(reversed(tiers), reversed(waiting)):
+        while tier:
+            window = [tier.pop()]
+            room = size - window[0][0]
+            while room and (piece := largest(room) or cut(room)):
+                window.append(piece)
+                room -= piece[0]
+            yield from power_of_two_windows(window) if room else [window]
 
 
 def power_of_two_windows(pieces: list[Piece]) -> Iterator[list[Piece]]:
