@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import analysis, direction, marts, quality, reports, reshape, retrieval, staging
-from tickwell.plans import ingest, jobs, snapshots
+from tickwell.operators import analysis, direction, drift, marts, quality, reports, reshape, retrieval, staging
+from tickwell.operators.features import FEATURE_NAMES
+from tickwell.plans import ingest, jobs, snapshots, staged_load
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
 from tickwell.session import new_run_dir
@@ -376,6 +377,16 @@ def run_ingest_price_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_price_feed(feed, read_table(spark, tables_dir, "stock_prices"), f"{out}/stock_prices")
 
 
+def run_staged_price_load(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Load every day of the landed feed through the stage table; what each day's run staged, inserted and updated.
+
+    With a ``location``, the stage, the price table and the log are kept there, and only new days are loaded.
+    """
+    location = location or new_run_dir(spark, "price_loads")
+    loads = staged_load.PriceLoads(spark, location, read_table(spark, tables_dir, "stock_prices"))
+    return loads.load(read_table(spark, tables_dir, "price_feed")).drop("load_id")
+
+
 def run_ingest_company_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw company table after merging the usable landed responses; the rest quarantined."""
     out = new_run_dir(spark, "ingest_companies")
@@ -528,6 +539,11 @@ def run_prices_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.prices_as_known(read_table(spark, tables_dir, "feature_requests"), feed)
 
 
+def run_feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each feature's distribution over the last 21 trading days has moved from its earlier history."""
+    return drift.feature_drift(_feature_table(spark, tables_dir), FEATURE_NAMES)
+
+
 def run_train_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save a model of the next return's direction, and score the later days with it."""
     model_path = f"{new_run_dir(spark, 'models')}/direction"

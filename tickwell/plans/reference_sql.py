@@ -479,3 +479,47 @@ GROUP BY ticker, date HAVING count(DISTINCT close) > 1
 COMPANY_PAYLOAD_QUARANTINE = f"""
 SELECT payload_id, status AS reason FROM ({PARSED_COMPANY_PAYLOADS}) WHERE status <> 'ok'
 """
+
+STAGED_PRICE_LOAD = f"""
+WITH feed AS (SELECT *, fetched_at::DATE AS run_date FROM ({NORMALIZED_FEED})),
+touched AS (SELECT DISTINCT run_date, ticker, date FROM feed WHERE ticker IS NOT NULL AND date IS NOT NULL),
+judged AS (
+  SELECT run_date, run_date = min(run_date) OVER (PARTITION BY ticker, date)
+         AND NOT EXISTS (SELECT 1 FROM stock_prices p WHERE p.ticker = t.ticker AND p.date = t.date) AS inserted
+  FROM touched t
+)
+SELECT run_date, (SELECT count(*) FROM feed f WHERE f.run_date = j.run_date) AS staged_rows,
+       count(*) FILTER (WHERE inserted) AS inserted_keys, count(*) FILTER (WHERE NOT inserted) AS updated_keys
+FROM judged j GROUP BY run_date
+"""
+
+# Over a stored price_features table: values at a bin's edge may differ in their last bit when computed anew.
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, date, CASE WHEN {name}::VARCHAR <> 'nan' THEN {name} END AS value FROM price_features" for name in features.FEATURE_NAMES
+)
+FEATURE_DRIFT_REPORT = f"""
+WITH cells AS (
+  SELECT feature, value, date >= (SELECT min(date) FROM (SELECT DISTINCT date FROM price_features ORDER BY date DESC LIMIT 21)) AS recent
+  FROM ({_DRIFT_VALUES})
+),
+ranked AS (
+  SELECT feature, value, cume_dist() OVER (PARTITION BY feature ORDER BY value) AS share FROM cells WHERE NOT recent AND value IS NOT NULL
+),
+edges AS (
+  SELECT feature, k, min(value) FILTER (WHERE share >= k / 10.0 - 1e-12) AS edge FROM ranked, range(1, 10) t(k) GROUP BY feature, k
+),
+bins AS (
+  SELECT c.feature, c.recent, (SELECT count(*) FROM edges e WHERE e.feature = c.feature AND e.edge < c.value) AS bin
+  FROM cells c WHERE value IS NOT NULL
+),
+shares AS (
+  SELECT f.feature, t.bin, greatest(count(*) FILTER (WHERE NOT b.recent AND b.bin = t.bin) / nullif(count(*) FILTER (WHERE NOT b.recent), 0), 0.0001) AS b,
+         greatest(count(*) FILTER (WHERE b.recent AND b.bin = t.bin) / nullif(count(*) FILTER (WHERE b.recent), 0), 0.0001) AS r,
+         bool_or(b.recent) AND bool_or(NOT b.recent) AS both_sides
+  FROM (SELECT DISTINCT feature FROM cells) f CROSS JOIN range(0, 10) t(bin) LEFT JOIN bins b ON b.feature = f.feature
+  GROUP BY f.feature, t.bin
+)
+SELECT c.feature, count(*) FILTER (WHERE value IS NULL AND NOT recent) AS baseline_missing, count(*) FILTER (WHERE value IS NULL AND recent) AS recent_missing,
+       (SELECT CASE WHEN bool_and(both_sides) THEN sum((r - b) * ln(r / b)) END FROM shares s WHERE s.feature = c.feature) AS psi
+FROM cells c GROUP BY c.feature
+"""

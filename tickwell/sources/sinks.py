@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,16 +69,26 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def append_stage(df: DataFrame, path: str, batch_id: int, batch_column: str = "batch_id") -> bool:
     """Bulk-append a batch to a stage table, tagged with its batch id; an empty batch writes nothing.
 
-    Returns whether anything was appended. The tag lets a merge keep only the
-    newest batch per key, so a stage table that is never emptied stays correct.
+    Returns whether anything was appended. The stage is laid out by the tag, so a merge reads
+    only the batches it names, and a stage table that is never emptied stays correct.
     """
     tagged = df.withColumn(batch_column, F.lit(batch_id).cast("bigint"))
     if tagged.isEmpty():
         return False
-    tagged.write.mode("append").parquet(path)
+    tagged.write.mode("append").partitionBy(batch_column).parquet(path)
     return True
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """An append-only log table; one that nothing was written to yet is empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # Column by which published daily tables are laid out.
 YEAR_COLUMN = "year"
 
