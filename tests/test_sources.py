@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickwell.functions import columns
 from tickwell.operators import features, staging
 from tickwell.session import new_run_dir
-from tickwell.sources import series, sinks
+from tickwell.sources import feeds, series, sinks, upsert
 from tickwell.sources.schemas import ECONOMIC_INDICATORS
 
 
@@ -107,3 +109,23 @@ def test_unreadable_macro_observations_are_quarantined(spark):
     assert bad == [("2", "unreadable_date"), ("n/a", "unreadable_value")]
     parsed = feeds.parse_macro_payloads(payloads).collect()
     assert len(parsed) == 3 and sum(r.value is not None for r in parsed) == 2
+
+
+def test_only_single_json_objects_count(spark):
+    # Deliberately odd bodies, made up for the test.
+    good = ['{"a": 1}', ' {"a": "it\'s", "b": {"c": [1]}}\n', '{"a": 1, "a": 2}', "{}", '{"q": "\\"\'"}']
+    bad = ['{"a": 1} {"a": 1}', '{"a": 1},{"a": 1}', "{'a': 1}", '{"a": 1', "[1]", "3", "", '{"a": \'x\'}', None, '{"a": 1}}']
+    rows = spark.createDataFrame([(text,) for text in [*good, *bad]], "body string")
+    assert [r[0] for r in rows.select(feeds.is_json_object(rows.body)).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_nested_schemes_are_deleted_in_turn(spark):
+    rows = spark.createDataFrame([("hthttp://tps://h.com/p?q",), ("android-app://http://h.com:80/a",)], "url string")
+    assert [tuple(r) for r in rows.select(columns.url_host("url"), columns.url_path("url")).collect()] == [("h.com", "p"), ("h.com:80", "/h.com:80/a")]
+
+
+def test_merge_keeps_null_keys_and_repeated_rows(spark):
+    target = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), (None, 1, "z"), ("b", 2, "w")], "k string, v int, other string")
+    winners = spark.createDataFrame([("a", None), ("c", 9)], "k string, v int")
+    got = upsert.merge_into(target, winners, ["k"], ["v"], {"other": F.lit("new")})
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([("a", None, "x"), ("a", None, "y"), (None, 1, "z"), ("b", 2, "w"), ("c", 9, "new")], key=str)

@@ -82,9 +82,16 @@ def haversine_distance(
     return miles * F.lit(KM_PER_MILE) if unit == "km" else miles
 
 
+def _without(text: Column, *parts: str) -> Column:
+    """``text`` without any of ``parts``, deleted one after the other."""
+    for part in parts:
+        text = F.replace(text, F.lit(part), F.lit(""))
+    return text
+
+
 def url_host(url: str | Column) -> Column:
     """Host of a URL, port included: what follows the scheme, up to the first '/' or '?'."""
-    return F.regexp_extract(F.regexp_replace(_col(url), r"android-app://|https?://", ""), r"^[^/?]*", 0)
+    return F.regexp_extract(_without(_col(url), "android-app://", "http://", "https://"), r"^[^/?]*", 0)
 
 
 def url_path(url: str | Column) -> Column:
@@ -92,7 +99,7 @@ def url_path(url: str | Column) -> Column:
 
     With no '/' the path is '' when a '?' is present and the whole text otherwise.
     """
-    rest = F.regexp_replace(_col(url), r"https?://", "")
+    rest = _without(_col(url), "http://", "https://")
     path = F.regexp_extract(rest, r"^[^/]*/([^?]*)", 1)
     return F.when(rest.contains("/"), path).when(rest.contains("?"), F.lit("")).otherwise(rest)
 

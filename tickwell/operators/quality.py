@@ -306,10 +306,9 @@ def check_fewer_rows(a: DataFrame, b: DataFrame, by: Sequence[str], strict: bool
 def check_equality(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The symmetric set difference, each row tagged 'a_minus_b' or 'b_minus_a'; repeats are ignored."""
     cols = list(columns) if columns is not None else a.columns
-    left, right = a.select(*cols), b.select(*cols)
-    a_minus_b = left.subtract(right).select(F.lit("a_minus_b").alias("which"), *cols)
-    b_minus_a = right.subtract(left).select(F.lit("b_minus_a").alias("which"), *cols)
-    return a_minus_b.unionByName(b_minus_a)
+    both = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(2).alias("_side")))
+    sides = both.groupBy(*cols).agg(F.bit_or("_side").alias("_sides")).filter("_sides < 3")
+    return sides.select(F.when(F.col("_sides") == 1, "a_minus_b").otherwise("b_minus_a").alias("which"), *cols)
 
 
 def check_cardinality_equality(a: DataFrame, column: str, b: DataFrame, field: str) -> DataFrame:

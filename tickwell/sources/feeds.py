@@ -61,9 +61,16 @@ def normalize_price_feed(feed: DataFrame) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether a text is one JSON object and nothing else."""
+    """Whether a text is one JSON object and nothing else. Keys may repeat.
+
+    Spark's JSON functions also read single-quoted strings; an apostrophe outside
+    double-quoted strings therefore tells that a text is not JSON.
+    """
     text = F.btrim(body, F.lit(" \t\r\n"))
-    return F.coalesce(text.startswith("{") & text.endswith("}") & F.try_parse_json(text).isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    single_quoted = F.contains(text, F.lit("'")) & F.contains(outside, F.lit("'"))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & alone & ~single_quoted, F.lit(False))
 
 
 def _company_schema() -> str:
