@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tickwell.functions import columns
 from tickwell.operators import features, staging
+from tickwell.plans import queries
+from tickwell.plans.models import Models
 from tickwell.session import new_run_dir
 from tickwell.sources import feeds, series, sinks, upsert
 from tickwell.sources.schemas import ECONOMIC_INDICATORS
@@ -129,3 +131,18 @@ def test_merge_keeps_null_keys_and_repeated_rows(spark):
     winners = spark.createDataFrame([("a", None), ("c", 9)], "k string, v int")
     got = upsert.merge_into(target, winners, ["k"], ["v"], {"other": F.lit("new")})
     assert sorted(map(tuple, got.collect()), key=str) == sorted([("a", None, "x"), ("a", None, "y"), (None, 1, "z"), ("b", 2, "w"), ("c", 9, "new")], key=str)
+
+
+def test_publishing_twice_at_one_place(spark, data_root, monkeypatch):
+    place, tables = new_run_dir(spark, "published"), f"{data_root}/sf0.001"
+    rows = lambda report: {r["model"]: r["rows"] for r in report.collect()}
+    first = rows(queries.run_publish_layers(spark, tables, place))
+    old = sinks.published_set(spark, place)
+    assert set(old) == {"dim_companies", "fct_daily_prices", "fct_returns", "price_features"}
+    monkeypatch.setattr(Models, "fct_returns", property(lambda self: 1 / 0))  # the second run cannot build the returns
+    second = rows(queries.run_publish_layers(spark, f"{data_root}/odd", place))
+    new = sinks.published_set(spark, place)
+    assert second["fct_returns"] is None and second["price_features"] is None
+    assert {name for name in new if new[name] == old[name]} == {"fct_returns", "price_features"}
+    count = lambda path: spark.read.parquet(path).count()
+    assert count(new["fct_daily_prices"]) == second["fct_daily_prices"] != first["fct_daily_prices"] == count(old["fct_daily_prices"])

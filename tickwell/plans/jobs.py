@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.operators import quality
 from tickwell.plans.models import Models
-from tickwell.sources.sinks import publish_view, replace_daily_table, replace_table
+from tickwell.sources.sinks import publish_set, publish_view, write_model
 
 # not_null tests of the standing suite: (model, column), in suite order.
 NOT_NULL_TESTS = [
@@ -53,13 +54,16 @@ def standing_tests(models: Models) -> DataFrame:
 def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFrame:
     """Rebuild every model in dependency order: staging as views, the rest as full tables.
 
-    Tables are published under ``location/<model>`` in full (a new version,
-    daily tables laid out by year) and read back, and later models read the
-    published tables. Returns one row per model: model,
-    kind and rows. A model whose build fails gets NULL rows, and so does every
-    model downstream of it; those are not written.
+    Tables are written in full to a new folder under ``location`` (daily tables laid out
+    by year) and read back, and later models read the written tables. At the end they
+    replace the previous ones together: ``sinks.published_set`` tells where the current
+    tables lie. Returns one row per model: model, kind and rows. A model whose build fails
+    gets NULL rows, and so does every model downstream of it; those are not written, and
+    their previous versions stay current.
     """
     report = []
+    written: dict[str, str] = {}
+    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex}"
     failed: set[str] = set()
     for name, kind, upstream in Models.GRAPH:
         rows = None
@@ -68,16 +72,16 @@ def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFr
                 if kind == "view":
                     published = publish_view(models.model(name), name)
                 else:
-                    model = models.model(name)
-                    # Daily tables are laid out by year, so date-range readers prune.
-                    publish = replace_daily_table if "date" in model.columns else replace_table
-                    published = publish(model, f"{location}/{name}")
+                    published = write_model(models.model(name), f"{folder}/{name}")
                     models.use_published(name, published)
                 rows = published.count()
+                if kind == "table":
+                    written[name] = f"{folder}/{name}"
             except Exception:
                 logging.getLogger(__name__).exception("model %s failed to build", name)
                 rows = None
         if rows is None:
             failed.add(name)
         report.append((name, kind, rows))
+    publish_set(spark, location, written)
     return spark.createDataFrame(report, "model string, kind string, rows bigint")

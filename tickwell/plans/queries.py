@@ -451,9 +451,12 @@ def run_materialize_incremental(spark: SparkSession, tables_dir: str) -> DataFra
 # End-to-end runs
 
 
-def run_publish_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild and publish every model over the raw tables; report each model's row count."""
-    return jobs.publish_layers(spark, _models(spark, tables_dir), new_run_dir(spark, "models"))
+def run_publish_layers(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Rebuild and publish every model over the raw tables; report each model's row count.
+
+    With a ``location``, the tables replace those published there before.
+    """
+    return jobs.publish_layers(spark, _models(spark, tables_dir), location or new_run_dir(spark, "models"))
 
 
 def run_backfill_price_features(spark: SparkSession, tables_dir: str) -> DataFrame:

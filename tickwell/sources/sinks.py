@@ -54,6 +54,28 @@ def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(newest[0]["version_path"])
 
 
+# One row per publication of a set of tables: where the current version of each lies.
+PUBLISHED_LOG = "published_at timestamp_ntz, tables map<string, string>"
+
+
+def publish_set(spark: SparkSession, location: str, tables: dict[str, str]) -> None:
+    """Make written tables (name to folder) the current ones at ``location``, all at once.
+
+    Tables of earlier publications that are not named stay current. One log row names the
+    whole set, so readers see either the old tables or the new ones, never a mixture.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    entry = spark.createDataFrame([(stamp, published_set(spark, location) | tables)], PUBLISHED_LOG)
+    entry.write.mode("append").parquet(f"{location.rstrip('/')}/{VERSION_LOG}")
+
+
+def published_set(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folders of the tables that are current at ``location``, by name."""
+    log = read_log(spark, f"{location.rstrip('/')}/{VERSION_LOG}", PUBLISHED_LOG)
+    newest = log.orderBy(F.desc("published_at"), F.desc(F.to_json("tables"))).first()
+    return dict(newest["tables"]) if newest else {}
+
+
 def write_new_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to a location that must not exist yet and read it back."""
     df.write.mode("errorifexists").format(fmt).save(path)
@@ -93,6 +115,14 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 YEAR_COLUMN = "year"
 
 
+def write_model(df: DataFrame, path: str) -> DataFrame:
+    """Write a model to a new location, laid out by year if it has a ``date``, and read it back (``year`` last)."""
+    if "date" not in df.columns:
+        return write_new_table(df, path)
+    df.withColumn(YEAR_COLUMN, F.year("date")).write.mode("errorifexists").partitionBy(YEAR_COLUMN).parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def replace_daily_table(df: DataFrame, path: str, date_col: str = "date") -> DataFrame:
     """Publish a daily table laid out by year of ``date_col``; the read-back carries ``year`` last.
 
