@@ -59,3 +59,20 @@ def test_snapshot_runs_prune_year_partitions(spark, data_root):
     )
     plan = plan_text(window)
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+
+
+def test_training_sets_read_only_the_years_asked_for(spark, data_root):
+    import datetime as dt
+
+    from tickwell.operators import retrieval
+
+    table = q._feature_table(spark, f"{data_root}/sf0.001")
+    times = [dt.datetime(2024, 1, 1, 9), dt.datetime(2024, 3, 4, 9), None]
+    requests = spark.createDataFrame(list(enumerate(["AAPL", "X", None])), "request_id long, ticker string")
+    for asked, years in ((times, "2023) AND (year"), (times[2:] * 3, None)):
+        rows = [(r["request_id"], r["ticker"], asked[i]) for i, r in enumerate(requests.collect())]
+        asking = spark.createDataFrame(rows, "request_id long, ticker string, event_timestamp timestamp_ntz")
+        found = retrieval.historical_features(asking, retrieval.PRICE_FEATURES_VIEW, table, "request_id")
+        assert found.count() == 3
+        if years:
+            assert any("PartitionFilters" in line and "2023" in line and "2024" in line for line in plan_text(found).splitlines())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwell.functions.times import ntz
 from tickwell.operators.features import FEATURE_NAMES
-from tickwell.sources.sinks import with_year_filter
+from tickwell.sources.sinks import YEAR_COLUMN, with_year_filter
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,14 @@ def _row_time(day: Column, view: FeatureView) -> Column:
     return stamp
 
 
+def _years_asked_for(table: DataFrame, times: DataFrame, span: int) -> DataFrame:
+    """The part of a table laid out by year that holds the ``span`` days before any of the times."""
+    if YEAR_COLUMN not in table.columns:
+        return table
+    first, last = times.agg(F.year(F.date_sub(F.min("at"), span)), F.year(F.max("at"))).first()
+    return table.filter(F.lit(False) if first is None else F.col(YEAR_COLUMN).between(first, last))
+
+
 def historical_features(
     requests: DataFrame,
     view: FeatureView,
@@ -63,7 +71,8 @@ def historical_features(
     request expands to at most ceil(ttl / 1 day) + 1 candidate days, joined to the
     table on (entity, day) as an equi-join, and the newest hit per request wins
     (a struct max, combined map-side). No range join and no sort of whole
-    histories; skewed keys are split by adaptive execution.
+    histories; skewed keys are split by adaptive execution. Of a table laid out by
+    year, only the years that the requests can match are read.
     """
     feats = list(features or view.features)
     names = [f"{view.name}__{f}" if full_names else f for f in feats]
@@ -71,6 +80,7 @@ def historical_features(
     lead = view.available_after
     anchor = ts - F.lit(lead) if lead else ts
     span = math.ceil(view.ttl / dt.timedelta(days=1))
+    table = _years_asked_for(table, requests.select(anchor.alias("at")), span)
     req_cols = requests.columns
     cands = requests.select(*req_cols, F.explode(F.sequence(F.lit(0), F.lit(span))).alias("_back"))
     cands = cands.withColumn("_day", F.date_sub(F.to_date(anchor), F.col("_back")))

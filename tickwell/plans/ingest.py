@@ -24,13 +24,16 @@ def ingest_price_feed(feed: DataFrame, target: DataFrame, out_path: str) -> Data
     return write_new_table(merged, out_path)
 
 
-def ingest_company_payloads(
-    payloads: DataFrame, target: DataFrame, out_path: str, quarantine_path: str
-) -> DataFrame:
-    """Merge usable company responses into the raw company table; quarantine the rest."""
-    write_new_table(upsert.company_quarantine(payloads), quarantine_path)
-    merged = upsert.upsert_companies(target, upsert.company_batch(payloads))
-    return write_new_table(merged, out_path)
+def ingest_company_payloads(payloads: DataFrame, target: DataFrame, out_path: str, parsed_path: str) -> DataFrame:
+    """Merge usable company responses into the raw company table; the others stay in quarantine.
+
+    The bodies are parsed once and written to ``parsed_path`` by status. The merge reads only
+    the usable ones there; the rest is the quarantine (see upsert.company_quarantine).
+    """
+    parsed = feeds.parse_company_payloads(payloads)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(parsed_path)
+    parsed = payloads.sparkSession.read.schema(parsed.schema).parquet(parsed_path)
+    return write_new_table(upsert.upsert_companies(target, upsert.company_batch(parsed)), out_path)
 
 
 def load_or_create_macro(spark: SparkSession, path: str | None) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import analysis, direction, drift, marts, quality, reports, reshape, retrieval, staging
+from tickwell.operators import analysis, direction, drift, market_reports, marts, quality, reports, reshape, retrieval, staging
 from tickwell.operators.features import FEATURE_NAMES
-from tickwell.plans import ingest, jobs, snapshots, staged_load
+from tickwell.plans import ingest, jobs, refresh, snapshots, staged_load
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
 from tickwell.session import new_run_dir
@@ -392,7 +392,7 @@ def run_ingest_company_payloads(spark: SparkSession, tables_dir: str) -> DataFra
     out = new_run_dir(spark, "ingest_companies")
     payloads = read_table(spark, tables_dir, "company_payloads")
     target = read_table(spark, tables_dir, "company_info")
-    return ingest.ingest_company_payloads(payloads, target, f"{out}/company_info", f"{out}/quarantine")
+    return ingest.ingest_company_payloads(payloads, target, f"{out}/company_info", f"{out}/parsed")
 
 
 def run_ingest_macro_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,6 +469,15 @@ def run_backfill_price_features(spark: SparkSession, tables_dir: str) -> DataFra
     return replace_table(models.price_features, f"{out}/price_features")
 
 
+def run_refresh_price_features(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Update the published feature table from the landed bars; the feature rows each ticker gained, lost or had revised.
+
+    With a ``location``, the tables published there before are updated.
+    """
+    location = location or new_run_dir(spark, "published_features")
+    return refresh.refresh_price_features(RawTables.load(spark, tables_dir), read_table(spark, tables_dir, "price_feed"), location)
+
+
 def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly run: ingest the three feeds, publish all models, run the data tests, refresh the snapshot."""
     out = new_run_dir(spark, "daily_refresh")
@@ -479,7 +488,7 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "company_payloads"),
         read_table(spark, tables_dir, "company_info"),
         f"{out}/raw/company_info",
-        f"{out}/quarantine/company_payloads",
+        f"{out}/parsed/company_payloads",
     )
     macro = ingest.ingest_macro_payloads(
         read_table(spark, tables_dir, "macro_payloads"),
@@ -510,7 +519,7 @@ def run_feed_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_company_payload_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed company responses that ingestion sets aside: payload_id and reason."""
-    return upsert.company_quarantine(read_table(spark, tables_dir, "company_payloads"))
+    return upsert.company_quarantine(run_parse_company_payloads(spark, tables_dir))
 
 
 # Analyses
@@ -547,6 +556,23 @@ def run_feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drift.feature_drift(_feature_table(spark, tables_dir), FEATURE_NAMES)
 
 
+def run_feature_signal_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each feature ranks the tickers of a day by their next return, averaged over all days."""
+    return market_reports.feature_signal(_feature_table(spark, tables_dir), FEATURE_NAMES)
+
+
+def run_sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A daily index for every sector, its companies weighted by market capitalisation."""
+    m = _models(spark, tables_dir)
+    return market_reports.sector_index(m.bars, m.stg_companies)
+
+
+def run_macro_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each ticker's daily return responds to changes of volatility, treasury yield and policy rate."""
+    m = _models(spark, tables_dir)
+    return market_reports.macro_sensitivity(m.bars, m.stg_macro)
+
+
 def run_train_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save a model of the next return's direction, and score the later days with it."""
     model_path = f"{new_run_dir(spark, 'models')}/direction"

@@ -523,3 +523,72 @@ SELECT c.feature, count(*) FILTER (WHERE value IS NULL AND NOT recent) AS baseli
        (SELECT CASE WHEN bool_and(both_sides) THEN sum((r - b) * ln(r / b)) END FROM shares s WHERE s.feature = c.feature) AS psi
 FROM cells c GROUP BY c.feature
 """
+
+_USABLE_RETURNS = f"""
+SELECT * FROM (
+  SELECT ticker, date, ln(close / lag(close) OVER w) AS return_1d, lag(date) OVER w AS previous_date
+  FROM ({UNIQUE_BARS}) WINDOW w AS (PARTITION BY ticker ORDER BY date)
+) WHERE return_1d::VARCHAR <> 'nan' AND abs(return_1d) <= ln(10) + 1e-9
+"""
+
+SECTOR_INDEX = f"""
+WITH members AS (
+  SELECT ticker, max(sector) FILTER (WHERE sector <> 'None') AS sector, max(market_cap)::DOUBLE AS cap FROM ({STAGED_COMPANIES}) GROUP BY ticker
+),
+days AS (
+  SELECT sector, date, count(*) AS tickers, sum(cap * (exp(return_1d) - 1)) / sum(cap) AS change
+  FROM ({_USABLE_RETURNS}) JOIN members USING (ticker) WHERE sector IS NOT NULL AND cap > 0 GROUP BY sector, date
+)
+SELECT *, 100 * exp(sum(ln(1 + change)) OVER (PARTITION BY sector ORDER BY date)) AS level FROM days
+"""
+
+MACRO_SENSITIVITY = f"""
+WITH obs AS (
+  SELECT indicator, date, max(value) AS value FROM ({STAGED_MACRO}) WHERE indicator IS NOT NULL AND value::VARCHAR <> 'nan' GROUP BY ALL
+),
+last AS (SELECT indicator, max(date) AS last FROM obs GROUP BY indicator),
+asked AS (SELECT r.*, indicator FROM ({_USABLE_RETURNS}) r JOIN last ON r.date <= last),
+pairs AS (
+  SELECT a.ticker, a.indicator, a.return_1d AS r, round(n.value - b.value, 6) AS change
+  FROM asked a ASOF JOIN obs n ON a.indicator = n.indicator AND a.date >= n.date
+  ASOF JOIN obs b ON a.indicator = b.indicator AND a.previous_date >= b.date
+)
+SELECT ticker, indicator, count(*) AS days, count(*) FILTER (WHERE change <> 0) AS moves,
+       CASE WHEN count(DISTINCT change) > 1 THEN covar_pop(r, change) / var_pop(change) END AS sensitivity,
+       CASE WHEN count(DISTINCT change) > 1 AND count(DISTINCT r) > 1 THEN corr(r, change) END AS correlation
+FROM pairs GROUP BY ticker, indicator
+"""
+
+FEATURE_SIGNAL_REPORT = f"""
+WITH rows AS (SELECT *, lead(return_1d) OVER (PARTITION BY ticker ORDER BY date) AS next FROM ({PRICE_FEATURES})),
+cells AS (
+  SELECT date, round(next, 9) AS next, feature, round(value, 9) AS value
+  FROM (UNPIVOT rows ON {', '.join(features.FEATURE_NAMES)} INTO NAME feature VALUE value)
+  WHERE next::VARCHAR <> 'nan' AND value::VARCHAR <> 'nan'
+),
+places AS (
+  SELECT feature, date, rank() OVER (PARTITION BY feature, date ORDER BY value) + count(*) OVER (PARTITION BY feature, date, value) / 2 AS a,
+         rank() OVER (PARTITION BY feature, date ORDER BY next) + count(*) OVER (PARTITION BY feature, date, next) / 2 AS b
+  FROM cells
+),
+scores AS (
+  SELECT feature, corr(a, b) AS score FROM places GROUP BY feature, date HAVING count(DISTINCT a) > 1 AND count(DISTINCT b) > 1
+)
+SELECT feature, count(score) AS days, avg(score) AS mean_score, stddev_samp(score) AS score_deviation
+FROM (SELECT unnest({features.FEATURE_NAMES}) AS feature) LEFT JOIN scores USING (feature) GROUP BY feature
+"""
+
+_CHANGED_FEATURE = " OR ".join(
+    f"(o.{c} IS NULL) <> (n.{c} IS NULL) OR (o.{c}::VARCHAR = 'nan') <> (n.{c}::VARCHAR = 'nan') "
+    f"OR (o.{c}::VARCHAR <> 'nan' AND n.{c}::VARCHAR <> 'nan' AND abs(o.{c} - n.{c}) > 0.000001 * greatest(1, abs(o.{c}), abs(n.{c})))"
+    for c in features.FEATURE_NAMES
+)
+REFRESHED_FEATURES = f"""
+WITH changes AS (
+  SELECT ticker, date, CASE WHEN o.return_1d IS NULL THEN 'added' WHEN n.return_1d IS NULL THEN 'removed' WHEN {_CHANGED_FEATURE} THEN 'revised' END AS change
+  FROM ({PRICE_FEATURES}) o FULL JOIN ({BACKFILLED_FEATURES}) n USING (ticker, date)
+)
+SELECT ticker, count(*) FILTER (WHERE change = 'added') AS added, count(*) FILTER (WHERE change = 'removed') AS removed,
+       count(*) FILTER (WHERE change = 'revised') AS revised, min(date) AS first_date
+FROM changes WHERE change IS NOT NULL GROUP BY ticker
+"""

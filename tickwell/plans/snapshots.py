@@ -1,26 +1,25 @@
 """Scheduled materialization of the latest-value feature snapshot.
 
-A store folder holds the snapshot history (one partition per run, named by the
-run's end) and a run log (one row per finished run). A run folds each entity's
-newest feature row timed since the previous run's end into the previous
-snapshot; an older row never replaces a newer one.
+A store folder holds the rows that each run changed and a run log (one row per
+finished run). A run takes each entity's newest feature row timed since the
+previous run's end; that row holds from the run's end until a later run changes
+the entity again. An entity without a new row is not written again, so the store
+grows with the changes, not with entities times runs. The snapshot after any run
+is each entity's newest row among the changes up to it.
 
 All runs that are due (ends after the last logged end) are materialized in one
-Spark job, which writes every run's snapshot as its own partition, and their ends
-are logged after the data is written. In the nightly steady state that is one
-run; after an outage or for a backfill it is many, without one job per run:
+Spark job, and their ends are logged after the data is written. In the nightly
+steady state that is one run; after an outage or for a backfill it is many:
 
 1. each feature row in the covered range is mapped to the run whose window
    (previous end, end] holds its time, by an equi-join on its day with a small
    broadcast table that has one row per calendar day of the schedule;
-2. each entity's newest row per run is kept (a struct max, combined map-side);
-3. each such arrival, and each row of the previous snapshot, holds the entity's
-   snapshot row from its run until the run before the entity's next arrival
-   (a lead over the entity's arrivals, at most one per run, then an explode).
-
-Re-running a logged run changes nothing. Partitions are keyed by run end and
-job attempt, and the log names the attempt that finished, so a job that dies
-before logging its runs is simply run again; its partial output is never read.
+2. each entity's newest row per run is kept (a struct max, combined map-side).
+
+Rows of a run are newer than all rows of the runs before it, so a run never reads
+earlier snapshots. Re-running a logged run changes nothing. Changes are laid out by
+job attempt, and the log names the attempt that finished, so a job that dies before
+logging its runs is simply run again; its partial output is never read.
 """
 
 from __future__ import annotations
@@ -29,12 +28,13 @@ import bisect
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwell.functions.times import ntz
-from tickwell.operators.retrieval import FeatureView, rows_timed_between
+from tickwell.operators.retrieval import FeatureView, latest_rows, rows_timed_between
+from tickwell.sources.sinks import read_log, write_new_table
 
 RUN_COLUMN = "run_end"
 ATTEMPT_COLUMN = "attempt"
@@ -50,101 +50,66 @@ def weekday_run_ends(first_day: dt.date, last_day: dt.date, at: dt.time = dt.tim
     return [s for s in stamps if s.weekday() < 5]
 
 
-def _is_missing(err: Exception) -> bool:
-    return "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)
-
-
 class SnapshotStore:
-    """Snapshot history and run log under one folder."""
+    """Changed rows and run log of a snapshot, under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, view: FeatureView):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/run_log"
-        self.history_path = f"{self.root}/snapshots"
-
-    def last_run(self) -> tuple[dt.datetime, str] | None:
-        """End and attempt of the newest logged run, if any (a one-row read of the log)."""
-        try:
-            log = self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.log_path)
-            newest = log.orderBy(F.col(RUN_COLUMN).desc()).limit(1).collect()
-        except Exception as err:
-            if _is_missing(err):
-                return None
-            raise
-        return (newest[0][RUN_COLUMN], newest[0][ATTEMPT_COLUMN]) if newest else None
-
-    def snapshot_at(self, end: dt.datetime, attempt: str) -> DataFrame:
-        """The snapshot written by a run (one partition of the history, read by pruning)."""
-        history = self.spark.read.parquet(self.history_path)
-        keep = (F.col(RUN_COLUMN) == ntz(end)) & (F.col(ATTEMPT_COLUMN) == F.lit(attempt))
-        return history.filter(keep).drop(RUN_COLUMN, ATTEMPT_COLUMN)
+        self.view = view
+        self.log_path = f"{root.rstrip('/')}/run_log"
+        self.changes_path = f"{root.rstrip('/')}/changes"
+
+    def runs(self) -> DataFrame:
+        """End and attempt of every finished run."""
+        return read_log(self.spark, self.log_path, RUN_LOG_SCHEMA)
+
+    def last_run(self) -> dt.datetime | None:
+        """End of the newest finished run, if any."""
+        return self.runs().agg(F.max(RUN_COLUMN)).first()[0]
+
+    def snapshot_at(self, end: dt.datetime) -> DataFrame:
+        """The snapshot as it was after the last run that ended by ``end``."""
+        finished = self.runs().filter(F.col(RUN_COLUMN) <= ntz(end))
+        changes = self.spark.read.parquet(self.changes_path).filter(F.col(RUN_COLUMN) <= ntz(end))
+        return latest_rows(changes.join(finished, [RUN_COLUMN, ATTEMPT_COLUMN], "left_semi"), self.view)
 
     def snapshot(self) -> DataFrame | None:
         last = self.last_run()
-        return None if last is None else self.snapshot_at(*last)
+        return None if last is None else self.snapshot_at(last)
 
 
 def _day_to_run(spark: SparkSession, view: FeatureView, start: dt.datetime, ends: list[dt.datetime]) -> DataFrame:
-    """One row per calendar day whose row time falls in a due run: (day, run index)."""
+    """One row per calendar day whose row time falls in a due run: the day and the run's end."""
     rows = []
     day = start.date() - dt.timedelta(days=1)
     while day <= ends[-1].date():
         t = dt.datetime.combine(day, dt.time()) + view.available_after
         if start < t <= ends[-1]:
-            rows.append((day, bisect.bisect_left(ends, t)))
+            rows.append((day, ends[bisect.bisect_left(ends, t)]))
         day += dt.timedelta(days=1)
-    schema = T.StructType([T.StructField("_day", T.DateType()), T.StructField("_run", T.IntegerType())])
+    schema = T.StructType([T.StructField("_day", T.DateType()), T.StructField(RUN_COLUMN, T.TimestampNTZType())])
     return spark.createDataFrame(rows, schema)
 
 
-def materialize_due_runs(
-    spark: SparkSession, table: DataFrame, view: FeatureView, store: SnapshotStore, ends: list[dt.datetime]
+def materialize_schedule(
+    spark: SparkSession, table: DataFrame, view: FeatureView, store_root: str, ends: list[dt.datetime]
 ) -> DataFrame | None:
-    """Materialize every scheduled run not yet logged; return the snapshot after the last run."""
-    last_run = store.last_run()
-    last = None if last_run is None else last_run[0]
+    """Materialize every run of the schedule that is not yet logged; return the snapshot after the last run."""
+    store = SnapshotStore(spark, store_root, view)
+    last = store.last_run()
     due = sorted(e for e in ends if last is None or e > last)
     if not due:
         return store.snapshot()
     start = last if last is not None else due[0] - view.ttl
-    attempt = uuid.uuid4().hex[:12]
-    cols = [view.date_col, *view.features]
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
 
     # Calendar days of the schedule: bounded by its span, broadcast.
     days = F.broadcast(_day_to_run(spark, view, start, due))
     rows = rows_timed_between(table, view, start, due[-1])
-    rows = rows.join(days, F.col(view.date_col) == F.col("_day"), "inner").drop("_day")
-    arrivals = rows.groupBy(view.entity, "_run").agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_row"))
-    if last is not None:
-        previous = store.snapshot_at(*last_run)
-        carried = previous.select(view.entity, F.lit(-1).alias("_run"), F.struct(*[F.col(c) for c in cols]).alias("_row"))
-        arrivals = carried.unionByName(arrivals)
-
-    n = len(due)
-    w = Window.partitionBy(view.entity).orderBy("_run")
-    held = arrivals.withColumns(
-        {"_from": F.greatest(F.col("_run"), F.lit(0)), "_until": F.coalesce(F.lead("_run").over(w), F.lit(n)) - 1}
-    )
-    held = held.filter(F.col("_until") >= F.col("_from"))
-    held = held.withColumn("_k", F.explode(F.sequence(F.col("_from"), F.col("_until"))))
-    ends_arr = F.array(*[F.lit(e.isoformat(sep=" ")) for e in due])
-    history = held.select(
-        view.entity,
-        *[F.col(f"_row.{c}").alias(c) for c in cols],
-        F.element_at(ends_arr, F.col("_k") + 1).cast("timestamp_ntz").alias(RUN_COLUMN),
-        F.lit(attempt).alias(ATTEMPT_COLUMN),
-    )
-    # Bring the rows of a run together for few files, yet split a run too large for one task.
-    history = history.hint("rebalance", RUN_COLUMN)
-    history.write.mode("append").partitionBy(RUN_COLUMN, ATTEMPT_COLUMN).parquet(store.history_path)
+    rows = rows.join(days, F.col(view.date_col) == F.col("_day"), "inner")
+    newest = F.max(F.struct(view.date_col, *view.features)).alias("_row")
+    changes = rows.groupBy(view.entity, RUN_COLUMN).agg(newest).select(view.entity, "_row.*", RUN_COLUMN)
+    write_new_table(changes, f"{store.changes_path}/{ATTEMPT_COLUMN}={attempt}")
     log = spark.createDataFrame([(e, attempt) for e in due], RUN_LOG_SCHEMA)
     log.write.mode("append").parquet(store.log_path)
-    return store.snapshot_at(due[-1], attempt)
-
-
-def materialize_schedule(
-    spark: SparkSession, table: DataFrame, view: FeatureView, store_root: str, ends: list[dt.datetime]
-) -> DataFrame | None:
-    """Bring the snapshot store at ``store_root`` up to date with the schedule ``ends``."""
-    return materialize_due_runs(spark, table, view, SnapshotStore(spark, store_root), ends)
+    return store.snapshot()
