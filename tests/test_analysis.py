@@ -6,9 +6,10 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 
-from tickwell.operators import analysis, direction
+from tickwell.operators import analysis, correlation, direction
 
 DAY = dt.date(2024, 1, 1)  # a Monday
 
@@ -87,3 +88,25 @@ def test_direction_model_learns_from_earlier_days_only(spark, tmp_path):
     changed = spark.createDataFrame([(*r[:4], -r[4] if r[1] > day(79) else r[4]) for r in rows], features.schema)
     again = direction.score_later_days(changed, ["a", "b"], str(tmp_path / "again")).collect()
     assert {(r["ticker"], r["date"]): r["probability"] for r in again} == pytest.approx({(r["ticker"], r["date"]): r["probability"] for r in scored})
+
+
+def test_correlated_tickers_equal_comparing_every_pair(spark):
+    rng = random.Random(5)
+    market = [rng.gauss(0, 1) for _ in range(40)]
+    moves = {f"T{i:02d}": {n: 0.1 * i * m + rng.gauss(0, 1) for n, m in enumerate(market) if rng.random() < 0.8} for i in range(20)}
+    moves |= {"COPY": moves["T09"], "TWIN": moves["T09"], "FLAT": {n: 0.1 for n in range(40)}, "NEW": {1: 0.5}}
+    moves["STEP"] = {n: 0.1 if n < 39 else 0.1 + 1e-7 for n in range(40)}  # hardly varies, and is constant without the last day
+    rows = [(ticker, day(n), r) for ticker, series in moves.items() for n, r in series.items()]
+    want = set()
+    for a in moves:
+        found = []
+        for b in moves.keys() - {a}:
+            u, v = zip(*[(moves[a][n], moves[b][n]) for n in moves[a].keys() & moves[b].keys()]) if moves[a].keys() & moves[b].keys() else ((), ())
+            if len(u) >= 20 and len(set(u)) > 1 and len(set(v)) > 1:
+                found.append((-round(float(np.corrcoef(u, v)[0, 1]), 9), b, len(u)))
+        want |= {(a, rank, b, -score, n) for rank, (score, b, n) in enumerate(sorted(found)[:3], 1)}
+    returns = spark.createDataFrame(rows, "ticker string, date date, return_1d double")
+    for block_size in (4, 100):
+        got = correlation.correlated_tickers(returns, 3, 20, block_size).collect()
+        assert {(r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got} == want
+    assert correlation.correlated_tickers(returns.limit(0)).count() == 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwell.functions import columns as cols
-from tickwell.operators import analysis, direction, drift, market_reports, marts, quality, reports, reshape, retrieval, staging
+from tickwell.operators import analysis, correlation, direction, drift, market_reports, marts, quality, reports, reshape, retrieval, staging
 from tickwell.operators.features import FEATURE_NAMES
 from tickwell.plans import ingest, jobs, refresh, snapshots, staged_load
 from tickwell.plans.jobs import standing_tests
@@ -22,7 +22,7 @@ from tickwell.session import new_run_dir
 from tickwell.sources import feeds, upsert
 from tickwell.sources.raw import raw_source_report, read_table, table_path
 from tickwell.sources.schemas import DECLARED_COLUMNS, TABLE_SCHEMAS
-from tickwell.sources.sinks import YEAR_COLUMN, publish_view, replace_daily_table, replace_table
+from tickwell.sources.sinks import YEAR_COLUMN, publish_view, replace_daily_table, replace_table, write_new_table
 
 # The fixed run time of the jobs that stamp or judge by the current time, so
 # that reruns are reproducible.
@@ -567,6 +567,12 @@ def run_sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market_reports.sector_index(m.bars, m.stg_companies)
 
 
+def run_correlated_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every ticker the five others whose daily returns move most closely with its own."""
+    returns = market_reports.usable_returns(_models(spark, tables_dir).bars).select("ticker", "date", "return_1d")
+    return correlation.correlated_tickers(write_new_table(returns, f"{new_run_dir(spark, 'correlation')}/returns"))
+
+
 def run_macro_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each ticker's daily return responds to changes of volatility, treasury yield and policy rate."""
     m = _models(spark, tables_dir)

@@ -542,6 +542,19 @@ days AS (
 SELECT *, 100 * exp(sum(ln(1 + change)) OVER (PARTITION BY sector ORDER BY date)) AS level FROM days
 """
 
+CORRELATED_TICKERS = f"""
+WITH r AS MATERIALIZED ({_USABLE_RETURNS}),
+pairs AS (
+  SELECT a.ticker, b.ticker AS peer, count(*) AS common_days,
+         covar_pop(a.return_1d, b.return_1d) / (stddev_pop(a.return_1d) * stddev_pop(b.return_1d)) AS correlation
+  FROM r a JOIN r b ON a.date = b.date AND a.ticker <> b.ticker GROUP BY a.ticker, b.ticker
+  HAVING count(*) >= 60 AND min(a.return_1d) < max(a.return_1d) AND min(b.return_1d) < max(b.return_1d)
+)
+SELECT ticker, row_number() OVER w AS rank, peer, correlation, common_days FROM pairs
+WINDOW w AS (PARTITION BY ticker ORDER BY round(correlation, 9) DESC, peer)
+QUALIFY row_number() OVER w <= 5
+"""
+
 MACRO_SENSITIVITY = f"""
 WITH obs AS (
   SELECT indicator, date, max(value) AS value FROM ({STAGED_MACRO}) WHERE indicator IS NOT NULL AND value::VARCHAR <> 'nan' GROUP BY ALL
