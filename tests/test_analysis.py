@@ -90,7 +90,7 @@ def test_direction_model_learns_from_earlier_days_only(spark, tmp_path):
     assert {(r["ticker"], r["date"]): r["probability"] for r in again} == pytest.approx({(r["ticker"], r["date"]): r["probability"] for r in scored})
 
 
-def test_correlated_tickers_equal_comparing_every_pair(spark):
+def test_correlated_tickers_equal_comparing_every_pair(spark, monkeypatch):
     rng = random.Random(5)
     market = [rng.gauss(0, 1) for _ in range(40)]
     moves = {f"T{i:02d}": {n: 0.1 * i * m + rng.gauss(0, 1) for n, m in enumerate(market) if rng.random() < 0.8} for i in range(20)}
@@ -110,3 +110,11 @@ def test_correlated_tickers_equal_comparing_every_pair(spark):
         got = correlation.correlated_tickers(returns, 3, 20, block_size).collect()
         assert {(r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got} == want
     assert correlation.correlated_tickers(returns.limit(0)).count() == 0
+    monkeypatch.setattr(correlation, "TICKERS_PER_SLICE", 5)  # several slices in each of several blocks
+    monkeypatch.setattr(correlation, "LEAST_BLOCKS", 2)
+    got = correlation.correlated_tickers(returns, 3, 20, 100).collect()
+    assert {(r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got} == want
+
+
+def test_series_are_sent_to_few_blocks(spark):
+    assert [correlation.block_count(n) for n in (0, 500, 2_000, 20_000, 100_000)] == [1, 1, 4, 6, 13]

@@ -2,7 +2,8 @@
 
 Every pair of tickers counts, so the work grows with their square. Tickers are dealt into blocks, and a
 task compares two blocks as matrices of tickers by dates, which costs a few matrix products instead of a
-joined row for every pair and date. A task keeps only the best peers of each ticker.
+joined row for every pair and date. Every block is sent to all others, so blocks are as large as a task can
+hold; within the task they are compared in slices. A task keeps only the best peers of each ticker.
 """
 
 from __future__ import annotations
@@ -12,9 +13,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwell.session import new_run_dir
+from tickwell.sources.sinks import write_new_table
+
 PEERS = 5
 LEAST_COMMON_DAYS = 60
-TICKERS_PER_BLOCK = 256
+TICKERS_PER_BLOCK = 8192  # about 130 MB with five years of returns
+TICKERS_PER_SLICE = 512
+LEAST_BLOCKS = 6  # of several slices each, so that few tickers are spread over the cores as well
 PEER_COLUMNS = "ticker string, peer string, score double, correlation double, common_days long"
 
 
@@ -44,49 +50,74 @@ def pairwise_correlations(a: np.ndarray, b: np.ndarray, least_days: int) -> tupl
     return result, days
 
 
+def block_count(tickers: int, block_size: int = TICKERS_PER_BLOCK) -> int:
+    """The number of blocks that tickers are dealt into, which is also how often each series is sent."""
+    return max(1, -(-tickers // block_size), min(LEAST_BLOCKS, -(-tickers // TICKERS_PER_SLICE)))
+
+
+def best_peers(names: np.ndarray, others: np.ndarray, found: np.ndarray, days: np.ndarray, peers: int) -> pd.DataFrame:
+    """The ``peers`` best columns of each row of correlations, and those that tie with the last of them to nine decimals."""
+    score = np.where(np.isnan(found), -np.inf, np.round(found, 9))
+    least = np.partition(score, -peers, axis=1)[:, [-peers]] if score.shape[1] > peers else -np.inf
+    rows, cols = np.nonzero((score >= least) & np.isfinite(score))
+    columns = [names[rows], others[cols], score[rows, cols], found[rows, cols], days[rows, cols].astype("int64")]
+    return pd.DataFrame(dict(zip(["ticker", "peer", "score", "correlation", "common_days"], columns)))
+
+
+def keep_best(candidates: pd.DataFrame, peers: int) -> pd.DataFrame:
+    """The ``peers`` best candidates of each ticker, ties by peer."""
+    ordered = candidates.sort_values(["ticker", "score", "peer"], ascending=[True, False, True])
+    return ordered.groupby("ticker", sort=False).head(peers)
+
+
 def correlated_tickers(returns: DataFrame, peers: int = PEERS, least_days: int = LEAST_COMMON_DAYS, block_size: int = TICKERS_PER_BLOCK) -> DataFrame:
     """Each ticker's ``peers`` most correlated others, by (ticker, date, return_1d) rows unique per ticker and date.
 
-    Only dates on which both have a return count, and at least ``least_days`` of them are needed. Ties
-    to nine decimals go to the peer first in code point order. ``returns`` is read twice.
+    Only dates on which both have a return count, and at least ``least_days`` of them are needed, so
+    tickers with fewer returns are left out at once. Ties to nine decimals go to the peer first in code
+    point order. The tickers' series are written to the shared folder, since they are read twice.
     """
-    blocks = -(-returns.select("ticker").distinct().count() // block_size) or 1
     history = F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "return_1d")))  # one value a day
-    series = returns.groupBy("ticker").agg(history.alias("rows"))
+    series = returns.groupBy("ticker").agg(history.alias("rows")).filter(F.size("rows") >= least_days)
     series = series.select("ticker", F.col("rows.day").alias("days"), F.col("rows.return_1d").alias("returns"))
+    series = write_new_table(series, f"{new_run_dir(returns.sparkSession, 'correlation')}/series")
+    blocks = block_count(series.count(), block_size)
     series = series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)))
     every_block = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
     met = series.withColumn("other", F.explode(every_block))
     met = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
-    def best_peers(names: np.ndarray, others: np.ndarray, found: np.ndarray, days: np.ndarray) -> pd.DataFrame:
-        score = np.where(np.isnan(found), -np.inf, np.round(found, 9))
-        best = np.argsort(-score, axis=1, kind="stable")[:, :peers]  # names are sorted, so ties keep their order
-        rows = np.repeat(np.arange(len(names)), best.shape[1])
-        cols = best.ravel()
-        kept = np.isfinite(score[rows, cols])
-        rows, cols = rows[kept], cols[kept]
-        columns = [names[rows], others[cols], score[rows, cols], found[rows, cols], days[rows, cols].astype("int64")]
-        return pd.DataFrame(dict(zip(["ticker", "peer", "score", "correlation", "common_days"], columns)))
-
     def compare(pair: tuple, group: pd.DataFrame) -> pd.DataFrame:
         low, high = pair
         group = group.sort_values("ticker")
         dates = np.unique(np.concatenate(group["days"].to_list()))
-        values = np.full((len(group), len(dates)), np.nan)
-        for i, (days, row) in enumerate(zip(group["days"], group["returns"])):
-            values[i, np.searchsorted(dates, days)] = row
         names, block = group["ticker"].to_numpy(dtype=object), group["block"].to_numpy()
-        a, b = block == low, block == high
-        if not a.any() or not b.any():
-            return best_peers(names[:0], names[:0], np.empty((0, 0)), np.empty((0, 0)))
-        found, days = pairwise_correlations(values[a], values[b], least_days)
-        if low == high:
-            upper = np.triu(found, 1)
-            found = upper + upper.T  # one value for both directions
-            np.fill_diagonal(found, np.nan)
-            return best_peers(names, names, found, days)
-        return pd.concat([best_peers(names[a], names[b], found, days), best_peers(names[b], names[a], found.T, days.T)])
+
+        def slices(number: int) -> list[np.ndarray]:
+            places = np.flatnonzero(block == number)
+            return [places[i : i + TICKERS_PER_SLICE] for i in range(0, len(places), TICKERS_PER_SLICE)]
+
+        def matrix(places: np.ndarray) -> np.ndarray:
+            values = np.full((len(places), len(dates)), np.nan)
+            for row, place in zip(values, places):
+                row[np.searchsorted(dates, group["days"].iat[place])] = group["returns"].iat[place]
+            return values
+
+        best = {"ticker": [], "peer": [], "score": [], "correlation": [], "common_days": []}
+        best = pd.DataFrame(best).astype({"score": float, "correlation": float, "common_days": "int64"})
+        for i, left in enumerate(slices(low)):
+            a, rows = matrix(left), []
+            for right in slices(high)[i if low == high else 0 :]:
+                found, days = pairwise_correlations(a, matrix(right), least_days)
+                if right[0] == left[0]:
+                    upper = np.triu(found, 1)
+                    found = upper + upper.T  # one value for both directions
+                    np.fill_diagonal(found, np.nan)
+                else:
+                    rows.append(keep_best(best_peers(names[right], names[left], found.T, days.T, peers), peers))
+                rows.append(keep_best(best_peers(names[left], names[right], found, days, peers), peers))
+            best = keep_best(pd.concat([best, *rows]), peers)
+        return best
 
     candidates = met.groupBy("low", "high").applyInPandas(compare, PEER_COLUMNS)
     by_score = Window.partitionBy("ticker").orderBy(F.desc("score"), "peer")
