@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tickwell.operators import features
 from tickwell.operators.features import ticker_features
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
@@ -29,6 +30,18 @@ def test_feature_plan_has_one_price_scan_and_no_python(spark, data_root):
     assert (by_ticker + joined).count("Exchange hashpartitioning") <= 5
 
 
+def test_ticker_windows_sort_the_bars_once(spark, data_root):
+    models = Models(RawTables.load(spark, f"{data_root}/sf0.001"))
+    plan = ticker_features(models.raw.stock_prices, models.stg_companies)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Sort [ticker" in line and "date" in line for line in plan.splitlines()) == 1
+
+
+def test_few_bars_in_a_task_whatever_the_number_of_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(features, "BARS_PER_TASK", 10)
+    bars = spark.range(200).selectExpr("cast(id % 50 as string) as ticker", "id")
+    assert features.by_ticker(bars).rdd.getNumPartitions() == 21
+
+
 def test_staging_filters_reach_the_scan(spark, data_root):
     plan = plan_text(q.run_stage_prices(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ticker), IsNotNull(date), IsNotNull(close), GreaterThan(close,0.0)" in plan

@@ -28,6 +28,11 @@ FEATURE_NAMES = [
 ]
 
 
+# A task of the ticker windows holds about this many bars, which take some 100 MB with their features.
+BARS_PER_TASK = 250_000
+# Sector means are sent to every task up to this many rows, about 40 MB.
+MOST_BROADCAST_ROWS = 1_000_000
+
 # Macro series and their column names in the wide macro table.
 MACRO_COLUMNS = {"vix": "vix_close", "treasury_10y": "treasury_10y", "fed_rate": "fed_rate"}
 
@@ -53,48 +58,67 @@ def attach_macro(features: DataFrame, macro_wide: DataFrame, keep=("vix_close",)
     return features.join(macro_wide.select("date", *keep), "date", "left")
 
 
-def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
-    """sector_return_1w: mean non-null 5-bar return of the date's bars of equal sector.
+def sector_means(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
+    """sector_return_1w per sector and date: the mean non-null 5-bar return of its bars. NULL sectors are one sector."""
+    return features.groupBy("sector", "date").agg(F.avg(horizon_col).alias("sector_return_1w"))
+
 
-    The mean is an aggregate with a map-side partial step, joined back on sector and
-    date; NULL sectors are one sector. ``features`` is read twice, so it should be a
-    stored table.
+def attach_sector_days(features: DataFrame, sector_days: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per sector and date.
+
+    Unless sectors are many, that table goes to every task, so that the feature rows are not shuffled.
     """
-    means = features.groupBy(F.col("sector").alias("_sector"), F.col("date").alias("_date")).agg(
-        F.avg(horizon_col).alias("sector_return_1w")
-    )
+    days = sector_days.withColumnsRenamed({"sector": "_sector", "date": "_date"})
+    if days.count() <= MOST_BROADCAST_ROWS:
+        days = F.broadcast(days)
     same = F.col("sector").eqNullSafe(F.col("_sector")) & (F.col("date") == F.col("_date"))
-    return features.join(means, same, "left").drop("_sector", "_date")
+    return features.join(days, same, "left").drop("_sector", "_date")
+
+
+def with_sector_return(features: DataFrame, horizon_col: str = "return_5d") -> DataFrame:
+    """sector_return_1w: mean non-null 5-bar return of the date's bars of equal sector. ``features`` is read several times."""
+    return attach_sector_days(features, sector_means(features, horizon_col))
+
+
+def by_ticker(bars: DataFrame) -> DataFrame:
+    """A written table dealt out by ticker, to so many tasks that each gets a bounded number of bars."""
+    tasks = max(bars.sparkSession.sparkContext.defaultParallelism, bars.count() // BARS_PER_TASK + 1)
+    return bars.repartition(tasks, "ticker")
 
 
 def ticker_features(bars: DataFrame, staged_companies: DataFrame) -> DataFrame:
-    """The bars with their sector and all features that come from the ticker's own bars: one window pipeline."""
-    x = bars.join(ticker_sectors(staged_companies), "ticker", "left")
-    x = with_log_returns(x, (1, 5))
+    """The bars with their sector and all features that come from the ticker's own bars: one window pipeline.
+
+    The bars are sorted once, before any column is added to them. The sector joins last, in that order.
+    """
+    x = with_log_returns(bars, (1, 5))
     x = ind.with_moving_averages(x, (5, 20, 50))
     x = ind.with_rolling_volatility(x, 20)
     x = ind.with_volume_ratio(x, 20)
     x = ind.with_bollinger_bands(x, 20, 2.0)
     x = ind.with_rsi(x, 14)
     x = ind.with_macd(x, 12, 26, 9)
-    return ind.with_price_vs_high(x, 252)
+    x = ind.with_price_vs_high(x, 252)
+    return x.join(ticker_sectors(staged_companies), "ticker", "left")
 
 
 def price_features(bars: DataFrame, staged_companies: DataFrame, staged_macro: DataFrame) -> DataFrame:
     """Per ticker and trading day: the fourteen features of the feature table.
 
-    ``bars`` holds one bar per (ticker, date) (see marts.unique_bars). Returns,
-    moving averages, volatility, volume ratio, Bollinger bands, RSI, MACD and the
-    52-week-high ratio come from one window pipeline over the ticker ordering
-    (one shuffle by ticker). Their rows are written to the shared folder once, and
-    the sector mean and the day's VIX are small tables joined to them.
+    ``bars`` holds one bar per (ticker, date) (see marts.unique_bars). They are written to
+    the shared folder once and read twice: for the sector means, which need only the 5-bar
+    return, and for the one window pipeline over the ticker ordering that gives returns,
+    moving averages, volatility, volume ratio, Bollinger bands, RSI, MACD and the 52-week-high
+    ratio. The sector means and the day's VIX are one small table joined to its rows.
     Rows are the bars with a non-null 1-day return, the filter applied last so
     that every bar still feeds every frame.
     """
-    x = ticker_features(bars, staged_companies)
-    x = write_new_table(x, f"{new_run_dir(bars.sparkSession, 'features')}/tickers")
-    x = with_sector_return(x)
-    x = attach_macro(x, daily_vix(staged_macro))
+    folder = new_run_dir(bars.sparkSession, "features")
+    bars = by_ticker(write_new_table(bars, f"{folder}/bars"))
+    returns = with_log_returns(bars, (5,)).join(ticker_sectors(staged_companies), "ticker", "left")
+    days = attach_macro(sector_means(returns), daily_vix(staged_macro))
+    days = write_new_table(days, f"{folder}/sector_days")
+    x = attach_sector_days(ticker_features(bars, staged_companies), days)
     return x.filter(F.col("return_1d").isNotNull()).select("ticker", "date", *FEATURE_NAMES)
 
 

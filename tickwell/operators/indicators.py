@@ -12,7 +12,9 @@ of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwell.operators.marts import ticker_window
@@ -49,26 +51,15 @@ def with_rolling_max(bars: DataFrame, length: int, col: str, out: str) -> DataFr
     """``out``: maximum of ``col`` over the bar and up to length-1 earlier bars.
 
     Spark evaluates a bounded frame by re-scanning it for every row, which costs
-    ``length`` steps per row. Here the ticker's bars are cut into blocks of
-    ``length`` consecutive bars; a frame then spans the tail of one block and
-    the head of the next, so its maximum is the larger of a running maximum from
-    the block start (prefix) and a running maximum to the block end (suffix)
-    taken ``length - 1`` bars back. Running frames cost one step per row. The
-    result equals the direct frame maximum exactly, NaN included.
+    ``length`` steps per row. Here the frame is put together from shorter ones: the
+    maxima of about ``sqrt(length)`` bars, looked up as many times further back. All
+    of it follows the ticker's one ordering, so no bar is sorted again. The result
+    equals the direct frame maximum exactly, NaN included.
     """
-    w = ticker_window()
-    x = bars.withColumn("_blk", F.floor((F.row_number().over(w) - 1) / length))
-    block = Window.partitionBy("ticker", "_blk")
-    x = x.withColumns(
-        {
-            "_pre": F.max(col).over(block.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)),
-            "_suf": F.max(col).over(block.orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    back = F.lag("_suf", length - 1).over(w)
-    return x.withColumn(out, F.when(back.isNull(), F.col("_pre")).otherwise(F.greatest(F.col("_pre"), back))).drop(
-        "_blk", "_pre", "_suf"
-    )
+    step = math.isqrt(length - 1) + 1
+    x = bars.withColumn("_part", F.max(col).over(trailing(step)))
+    earlier = [F.lag("_part", back).over(ticker_window()) for back in (*range(step, length - step, step), length - step)]
+    return x.withColumn(out, F.greatest("_part", *earlier)).drop("_part")
 
 
 def with_price_vs_high(bars: DataFrame, length: int = 252) -> DataFrame:
