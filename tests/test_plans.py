@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tickwell.operators import features
+from tickwell.operators import features, market_reports
 from tickwell.operators.features import ticker_features
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
@@ -42,6 +42,14 @@ def test_few_bars_in_a_task_whatever_the_number_of_shuffle_partitions(spark, mon
     assert features.by_ticker(bars).rdd.getNumPartitions() == 21
 
 
+def test_ranked_features_are_shuffled_before_they_are_unfolded(spark, data_root):
+    table = q._feature_table(spark, f"{data_root}/sf0.001")
+    plan = market_reports.feature_signal(table, features.FEATURE_NAMES)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line.split("hashpartitioning(")[1].split(", ENSURE")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any(by.startswith("date#") for by in shuffles)
+    assert not any("feature#" in by and "date#" in by for by in shuffles), "the unfolded rows stay where their date is"
+
+
 def test_staging_filters_reach_the_scan(spark, data_root):
     plan = plan_text(q.run_stage_prices(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ticker), IsNotNull(date), IsNotNull(close), GreaterThan(close,0.0)" in plan

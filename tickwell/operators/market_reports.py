@@ -13,6 +13,8 @@ from tickwell.operators.marts import ticker_window, with_log_returns
 
 # Moves of more than tenfold up or down are bad data; the margin lets an exact tenfold move pass.
 LARGEST_MOVE = math.log(10) + 1e-9
+# Feature rows that a task ranks, each with all its features.
+ROWS_PER_TASK = 100_000
 # What vendors write for a company without a sector, as staged.
 NO_SECTOR = "None"
 
@@ -89,9 +91,12 @@ def feature_signal(table: DataFrame, features: Sequence[str]) -> DataFrame:
 
     A date's score is the rank correlation of feature and next return among the tickers that have
     both; equal values share their mean rank. Dates on which either side is the same for all tickers
-    have no score. Every feature gets a row, also without any score.
+    have no score. Every feature gets a row, also without any score. Rows are dealt out by date while
+    they still hold all features, so each crosses the network once and not once for every feature.
     """
     rows = table.withColumn("_next", F.lead("return_1d").over(ticker_window())).filter(is_number(F.col("_next")))
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, table.count() // ROWS_PER_TASK + 1)
+    rows = rows.select("date", "_next", *features).repartition(tasks, "date")
     cell = lambda name: F.struct(F.lit(name).alias("feature"), F.round(F.col(name), 9).alias("value"))
     cells = rows.select("date", F.round("_next", 9).alias("next"), F.explode(F.array(*map(cell, features))).alias("cell"))
     cells = cells.select("date", "next", "cell.*").filter(is_number(F.col("value")))
