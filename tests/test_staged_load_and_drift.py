@@ -15,6 +15,7 @@ from tickwell.operators import drift
 from tickwell.operators.features import FEATURE_NAMES
 from tickwell.plans import queries
 from tickwell.plans.reference_sql import FEATURE_DRIFT_REPORT
+from tickwell.plans.refresh import changes_by_ticker
 from tickwell.plans.staged_load import PriceLoads
 from tickwell.session import new_run_dir
 from tickwell.sources.raw import read_table
@@ -91,3 +92,17 @@ def test_drift_with_ties_and_missing_values(spark):
     collected = table.collect()
     assert_same_rows(spark_rows(drift.feature_drift(table, names)), sorted(plain_drift(collected, name) for name in names))
     assert spark_rows(drift.feature_drift(table.limit(0), ["tied"])) == [("tied", 0.0, 0.0, None)]
+
+
+def test_feature_changes_compare_whole_rows_only_where_needed(spark, tmp_path):
+    day = dt.date(2024, 1, 2)
+    same = dict.fromkeys(FEATURE_NAMES, 1.0)
+    old = {"SAME": same, "GONE": same, "MEAN": same, "RSI": same, "NEAR": same, "NULL": same | {"ma_5": None}}
+    new = {"SAME": same, "NEW": same, "MEAN": same | {"ma_50": 2.0}, "RSI": same | {"rsi_14": 2.0}}
+    new |= {"NEAR": same | {"rsi_14": 1.0 + 1e-9}, "NULL": same | {"ma_20": None}}
+    schema = "ticker string, date date, " + ", ".join(f"{name} double" for name in FEATURE_NAMES)
+    tables = [spark.createDataFrame([(t, day, *row.values()) for t, row in side.items()], schema) for side in (old, new)]
+    got = [tuple(r)[:4] for r in changes_by_ticker(*tables, str(tmp_path)).orderBy("ticker").collect()]
+    assert got == [("GONE", 0, 1, 0), ("MEAN", 0, 0, 1), ("NEW", 1, 0, 0), ("NULL", 0, 0, 1), ("RSI", 0, 0, 1)]
+    unclear = spark.read.parquet(f"{tmp_path}/unclear").orderBy("ticker").collect()
+    assert [r["ticker"] for r in unclear] == ["NEAR", "NULL", "RSI"]
