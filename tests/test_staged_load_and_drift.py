@@ -94,6 +94,16 @@ def test_drift_with_ties_and_missing_values(spark):
     assert spark_rows(drift.feature_drift(table.limit(0), ["tied"])) == [("tied", 0.0, 0.0, None)]
 
 
+def test_drift_counts_only_values_near_a_decile_one_by_one(spark):
+    rng = random.Random(7)
+    rows = [(dt.date(2024, 1, 1) + dt.timedelta(days=i % 60), rng.gauss(0, 1)) for i in range(30_000)]
+    table = spark.createDataFrame(rows, "date date, smooth double").repartition(3).localCheckpoint()
+    counts = drift.feature_values(table, ["smooth"]).collect()
+    assert sum(r["baseline"] + r["recent"] for r in counts) == len(rows)
+    assert len(counts) < len(rows) / 5
+    assert_same_rows(spark_rows(drift.feature_drift(table, ["smooth"])), [plain_drift(table.collect(), "smooth")])
+
+
 def test_feature_changes_compare_whole_rows_only_where_needed(spark, tmp_path):
     day = dt.date(2024, 1, 2)
     same = dict.fromkeys(FEATURE_NAMES, 1.0)

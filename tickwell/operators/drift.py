@@ -2,14 +2,16 @@
 
 The population stability index compares the shares of recent and earlier values in ten
 bins, cut at the deciles of the earlier ones. The deciles are exact at any table size:
-values are counted, sorted over all tasks by range, and carry running totals, so no
-feature's values meet in one task.
+values near them are counted one by one, sorted over all tasks by range, and carry running
+totals, so no feature's values meet in one task. All others are only counted together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,72 @@ from tickwell.sources.sinks import write_new_table
 RECENT_DATES = 21
 BINS = 10
 LEAST_SHARE = 0.0001
+# The rank of an approximate decile is off by about one part in this many.
+ACCURACY = 1000
+
+
+def by_feature(rows: DataFrame, features: Sequence[str], count: Callable) -> DataFrame:
+    """(feature, value, baseline, recent) from ``count(feature, values, is_baseline, is_recent)``, called for one batch of rows at a time."""
+
+    def counted(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sides = [batch[side].to_numpy(dtype=float) for side in ("_baseline", "_recent")]
+            for feature in features:
+                value, baseline, recent = count(feature, batch[feature].to_numpy(dtype=float), *sides)
+                yield pd.DataFrame({"feature": feature, "value": value, "baseline": baseline, "recent": recent})
+
+    return rows.mapInPandas(counted, "feature string, value double, baseline double, recent double")
+
+
+def outline(step: int) -> Callable:
+    """Every ``step``-th of a batch's baseline values in order: enough to find about where the deciles lie."""
+
+    def pick(feature: str, values: np.ndarray, baseline: np.ndarray, recent: np.ndarray) -> tuple:
+        return np.sort(values[(baseline > 0) & ~np.isnan(values)])[::step], float(step), 0.0
+
+    return pick
+
+
+def tally(ends: dict[str, np.ndarray], split: dict[str, list[float]]) -> Callable:
+    """Counts of a batch's values, each under the end of its interval; in the ``split`` intervals every value stands for itself."""
+
+    def count(feature: str, values: np.ndarray, baseline: np.ndarray, recent: np.ndarray) -> tuple:
+        # NaN comes after the last end, infinity, and stays NaN.
+        end = np.append(ends[feature], np.nan)[np.searchsorted(ends[feature], values)]
+        found, place = np.unique(np.where(np.isin(end, split.get(feature, [])), values, end), return_inverse=True)
+        return found, np.bincount(place, baseline, len(found)), np.bincount(place, recent, len(found))
+
+    return count
 
 
 def feature_values(table: DataFrame, features: Sequence[str], recent_dates: int = RECENT_DATES) -> DataFrame:
-    """(feature, value, baseline, recent): how often each value occurs before and in the latest dates; NaN becomes NULL."""
+    """(feature, value, baseline, recent): how often values occur before and in the latest dates; NaN becomes NULL.
+
+    Values near the deciles divide each feature's values into intervals, which are counted first.
+    In those that hold a decile every value keeps its own row. All values of another interval lie
+    in one bin, so they share a row under its upper end. Where the intervals end only decides how
+    many rows there are, never the deciles.
+    """
     dates = table.select("date").distinct().orderBy(F.desc("date")).limit(recent_dates)
-    is_recent = F.col("date") >= F.lit(dates.agg(F.min("date")).first()[0])
-    cells = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.nanvl(f, F.lit(None)).alias("value")) for f in features]))
-    rows = table.select(is_recent.alias("is_recent"), cells.alias("cell"))
-    return rows.groupBy("cell.feature", "cell.value").agg(F.count_if(~F.col("is_recent")).alias("baseline"), F.count_if("is_recent").alias("recent"))
+    since = F.lit(dates.agg(F.min("date")).first()[0])
+    side = lambda holds: F.coalesce(holds.cast("double"), F.lit(0.0))
+    rows = table.select(side(F.col("date") < since).alias("_baseline"), side(F.col("date") >= since).alias("_recent"), *features)
+
+    ranks = [k / BINS + off for k in range(1, BINS) for off in (-2 / ACCURACY, 2 / ACCURACY)]
+    cuts = by_feature(rows, features, outline(10)).groupBy("feature").agg(F.percentile_approx("value", ranks, ACCURACY))
+    ends = dict.fromkeys(features, np.array([np.inf])) | {feature: np.unique([*values, np.inf]) for feature, values in cuts.collect()}
+
+    def totals(split: dict[str, list[float]]) -> DataFrame:
+        counts = by_feature(rows, features, tally(ends, split)).groupBy("feature", F.nanvl("value", F.lit(None)).alias("value"))
+        return counts.agg(*[F.sum(name).cast("long").alias(name) for name in ("baseline", "recent")])
+
+    split: dict[str, list[float]] = {}
+    intervals = totals({}).filter("value is not null").toPandas().sort_values("value")  # at most nineteen a feature
+    for feature, sizes in intervals.groupby("feature"):
+        up_to, total = sizes["baseline"].cumsum(), max(1, sizes["baseline"].sum())
+        passed = lambda n: np.minimum(BINS - 1, BINS * n // total)
+        split[feature] = list(sizes["value"][passed(up_to) > passed(up_to - sizes["baseline"])])
+    return totals(split)
 
 
 def running_totals(counts: DataFrame) -> DataFrame:
