@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from tickwell.operators import features, market_reports
+from tickwell.operators import direction, features, market_reports
 from tickwell.operators.features import ticker_features
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
@@ -50,6 +50,14 @@ def test_ranked_features_are_shuffled_before_they_are_unfolded(spark, data_root)
     assert not any("feature#" in by and "date#" in by for by in shuffles), "the unfolded rows stay where their date is"
 
 
+def test_outcomes_are_added_without_another_shuffle_and_then_read(spark, data_root):
+    models = Models(RawTables.load(spark, f"{data_root}/sf0.001"))
+    plain, labelled = (plan_text(table).count("Exchange hashpartitioning") for table in (models.price_features, direction.with_direction(models.price_features)))
+    assert plain == labelled
+    scored = q.run_train_direction_model(spark, f"{data_root}/sf0.001")
+    assert "Exchange" not in plan_text(scored), "every pass over the examples would shuffle them again"
+
+
 def test_staging_filters_reach_the_scan(spark, data_root):
     plan = plan_text(q.run_stage_prices(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(ticker), IsNotNull(date), IsNotNull(close), GreaterThan(close,0.0)" in plan

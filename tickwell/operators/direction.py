@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tickwell.operators.analysis import is_number
 from tickwell.operators.marts import ticker_window
+from tickwell.session import new_run_dir
+from tickwell.sources.sinks import write_new_table
 
 FITTED_SHARE = 0.8
 
@@ -49,10 +51,14 @@ def fit_direction_model(examples: DataFrame, features: Sequence[str]) -> Pipelin
 def score_later_days(features_table: DataFrame, features: Sequence[str], model_path: str) -> DataFrame:
     """Fit on the first 80% of the rows, save the model at ``model_path`` and score every later row.
 
-    An example whose outcome falls after the cutoff is not fitted on.
+    An example whose outcome falls after the cutoff is not fitted on. Fitting reads the rows several
+    times. So ``features_table`` is a written table that has the columns of with_direction, or else
+    it is written with them first.
     """
-    rows = with_direction(features_table)
-    cutoff = F.lit(cutoff_date(features_table))
+    rows = features_table
+    if not {"next_date", "up"} <= set(rows.columns):
+        rows = write_new_table(with_direction(rows), f"{new_run_dir(rows.sparkSession, 'direction')}/examples")
+    cutoff = F.lit(cutoff_date(rows))
     model = fit_direction_model(rows.filter((F.col("next_date") <= cutoff) & F.col("up").isNotNull()), features)
     model.save(model_path)
     scored = model.transform(rows.filter(F.col("date") > cutoff))

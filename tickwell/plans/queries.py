@@ -581,5 +581,7 @@ def run_macro_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_train_direction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit and save a model of the next return's direction, and score the later days with it."""
-    model_path = f"{new_run_dir(spark, 'models')}/direction"
-    return direction.score_later_days(_feature_table(spark, tables_dir), retrieval.SERVED_FEATURES, model_path)
+    folder = new_run_dir(spark, "models")
+    # Added before the table is written, the outcomes need no shuffle: the features lie by ticker and date.
+    examples = replace_daily_table(direction.with_direction(_models(spark, tables_dir).price_features), f"{folder}/price_features")
+    return direction.score_later_days(examples, retrieval.SERVED_FEATURES, f"{folder}/direction")
