@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+from tickwell import session
 from tickwell.operators import direction, features, market_reports
 from tickwell.operators.features import ticker_features
+from tickwell.plans import ingest
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
 
@@ -42,6 +44,26 @@ def test_few_bars_in_a_task_whatever_the_number_of_shuffle_partitions(spark, mon
     assert features.by_ticker(bars).rdd.getNumPartitions() == 21
 
 
+def partitions_while_writing(monkeypatch, spark, module, writer: str) -> list[int]:
+    """The session's shuffle partitions at every call of the module's writer from now on, with 100 rows to a task."""
+    seen, write = [], getattr(module, writer)
+
+    def watched(df, path):
+        seen.append(int(spark.conf.get(session.SHUFFLE_PARTITIONS)))
+        return write(df, path)
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(module, writer, watched)
+    return seen
+
+
+def test_merged_bars_are_shuffled_in_step_with_both_tables(spark, data_root, monkeypatch):
+    seen = partitions_while_writing(monkeypatch, spark, ingest, "write_new_table")
+    q.run_ingest_price_feed(spark, f"{data_root}/sf0.001")
+    count = sum(spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").count() for name in ("price_feed", "stock_prices"))
+    assert seen == [count // 100 + 1]
+
+
 def test_ranked_features_are_shuffled_before_they_are_unfolded(spark, data_root):
     table = q._feature_table(spark, f"{data_root}/sf0.001")
     plan = market_reports.feature_signal(table, features.FEATURE_NAMES)._jdf.queryExecution().executedPlan().toString()

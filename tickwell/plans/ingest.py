@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwell.session import sized_tasks
 from tickwell.sources import feeds, upsert
 from tickwell.sources.schemas import ECONOMIC_INDICATORS
 from tickwell.sources.sinks import write_new_table
@@ -21,7 +22,8 @@ from tickwell.sources.sinks import write_new_table
 def ingest_price_feed(feed: DataFrame, target: DataFrame, out_path: str) -> DataFrame:
     """Merge every landed bar into the raw price table; write and return the merged table."""
     merged = upsert.upsert_prices(target, feeds.normalize_price_feed(feed))
-    return write_new_table(merged, out_path)
+    with sized_tasks(feed.sparkSession, feed.count() + target.count()):
+        return write_new_table(merged, out_path)
 
 
 def ingest_company_payloads(payloads: DataFrame, target: DataFrame, out_path: str, parsed_path: str) -> DataFrame:

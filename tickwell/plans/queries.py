@@ -18,7 +18,7 @@ from tickwell.operators.features import FEATURE_NAMES
 from tickwell.plans import ingest, jobs, refresh, snapshots, staged_load
 from tickwell.plans.jobs import standing_tests
 from tickwell.plans.models import Models, RawTables
-from tickwell.session import new_run_dir
+from tickwell.session import new_run_dir, sized_tasks
 from tickwell.sources import feeds, upsert
 from tickwell.sources.raw import raw_source_report, read_table, table_path
 from tickwell.sources.schemas import DECLARED_COLUMNS, TABLE_SCHEMAS
@@ -498,9 +498,10 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     models = Models(RawTables(prices, companies, macro))
     jobs.publish_layers(spark, models, f"{out}/models")
-    report = replace_table(jobs.standing_tests(models), f"{out}/data_tests")
-    view = retrieval.PRICE_FEATURES_VIEW
-    snapshots.materialize_schedule(spark, models.price_features, view, f"{out}/snapshot", SNAPSHOT_RUNS)
+    with sized_tasks(spark, prices.count()):
+        report = replace_table(jobs.standing_tests(models), f"{out}/data_tests")
+        view = retrieval.PRICE_FEATURES_VIEW
+        snapshots.materialize_schedule(spark, models.price_features, view, f"{out}/snapshot", SNAPSHOT_RUNS)
     return report
 
 

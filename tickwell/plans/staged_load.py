@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwell.session import sized_tasks
 from tickwell.sources.feeds import normalize_price_feed
 from tickwell.sources.sinks import append_stage, read_log, write_new_table
 from tickwell.sources.upsert import PRICE_KEYS, upsert_prices
@@ -61,7 +62,8 @@ class PriceLoads:
         load_id = uuid.uuid4().int >> 66
         if append_stage(due, f"{self.location}/stage", load_id, "load_id"):
             staged, before = self.staged(load_id), self.prices()
-            write_new_table(upsert_prices(before, staged), self._table(load_id))
+            with sized_tasks(self.spark, staged.count() + before.count()):
+                write_new_table(upsert_prices(before, staged), self._table(load_id))
             log = run_counts(staged, before).withColumn("load_id", F.lit(load_id))
             # One file, so that all runs of a load are logged or none is; it has one row per day.
             log.repartition(1).write.mode("append").parquet(f"{self.location}/runs")
