@@ -8,7 +8,7 @@ import io
 from tickwell import session
 from tickwell.operators import direction, features, market_reports
 from tickwell.operators.features import ticker_features
-from tickwell.plans import ingest
+from tickwell.plans import ingest, jobs
 from tickwell.plans import queries as q
 from tickwell.plans.models import Models, RawTables
 
@@ -57,6 +57,12 @@ def partitions_while_writing(monkeypatch, spark, module, writer: str) -> list[in
     return seen
 
 
+def test_published_models_are_shuffled_in_step_with_the_bars(spark, data_root, monkeypatch):
+    seen = partitions_while_writing(monkeypatch, spark, jobs, "write_model")
+    rows = {r["model"]: r["rows"] for r in q.run_publish_layers(spark, f"{data_root}/sf0.001").collect()}
+    assert len(seen) == 4 and min(seen) >= rows["stg_prices"] // 100 + 1
+
+
 def test_merged_bars_are_shuffled_in_step_with_both_tables(spark, data_root, monkeypatch):
     seen = partitions_while_writing(monkeypatch, spark, ingest, "write_new_table")
     q.run_ingest_price_feed(spark, f"{data_root}/sf0.001")

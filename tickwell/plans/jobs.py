@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwell.operators import quality
 from tickwell.plans.models import Models
+from tickwell.session import sized_tasks
 from tickwell.sources.sinks import publish_set, publish_view, write_model
 
 # not_null tests of the standing suite: (model, column), in suite order.
@@ -72,7 +73,9 @@ def publish_layers(spark: SparkSession, models: Models, location: str) -> DataFr
                 if kind == "view":
                     published = publish_view(models.model(name), name)
                 else:
-                    published = write_model(models.model(name), f"{folder}/{name}")
+                    largest = max(count or 0 for *_, count in report)
+                    with sized_tasks(spark, largest):
+                        published = write_model(models.model(name), f"{folder}/{name}")
                     models.use_published(name, published)
                 rows = published.count()
                 if kind == "table":

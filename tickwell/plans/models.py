@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwell.operators import features as feat
 from tickwell.operators import marts, staging
+from tickwell.session import sized_tasks
 from tickwell.sources.raw import read_table
 
 
@@ -88,7 +89,9 @@ class Models:
 
     @cached_property
     def price_features(self) -> DataFrame:
-        return feat.price_features(self.bars, self.stg_companies, self.stg_macro)
+        prices = self.raw.stock_prices
+        with sized_tasks(prices.sparkSession, prices.count()):
+            return feat.price_features(self.bars, self.stg_companies, self.stg_macro)
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
