@@ -70,6 +70,12 @@ def test_merged_bars_are_shuffled_in_step_with_both_tables(spark, data_root, mon
     assert seen == [count // 100 + 1]
 
 
+def test_training_sets_do_not_sort_the_feature_table(spark, data_root):
+    training = q.run_historical_features(spark, f"{data_root}/sf0.001")
+    plan = training._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BuildLeft" in plan
+
+
 def test_ranked_features_are_shuffled_before_they_are_unfolded(spark, data_root):
     table = q._feature_table(spark, f"{data_root}/sf0.001")
     plan = market_reports.feature_signal(table, features.FEATURE_NAMES)._jdf.queryExecution().executedPlan().toString()

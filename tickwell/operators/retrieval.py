@@ -70,8 +70,9 @@ def historical_features(
     Feature rows are daily, so only the days from ts - ttl to ts can match: each
     request expands to at most ceil(ttl / 1 day) + 1 candidate days, joined to the
     table on (entity, day) as an equi-join, and the newest hit per request wins
-    (a struct max, combined map-side). No range join and no sort of whole
-    histories; skewed keys are split by adaptive execution. Of a table laid out by
+    (a struct max, combined map-side). The candidates are hashed and the feature
+    rows stream past them: no range join, and no sort of the feature table;
+    skewed keys are split by adaptive execution. Of a table laid out by
     year, only the years that the requests can match are read.
     """
     feats = list(features or view.features)
@@ -92,7 +93,7 @@ def historical_features(
         F.struct(*[F.col(f) for f in feats]).alias("_f"),
     )
     hit_time = _row_time(F.col("_row_day"), view)
-    joined = cands.join(
+    joined = cands.hint("shuffle_hash").join(
         rows, (F.col(view.entity) == F.col("_entity")) & (F.col("_day") == F.col("_row_day")), "left"
     )
     in_window = F.col("_entity").isNotNull() & (hit_time <= ts) & (hit_time >= lower)
